@@ -101,4 +101,4 @@ def html_escape(text: Column) -> Column:
 
 def score_text(value: Column) -> Column:
     """A score without a trailing '.0': 7, 10.5, 1200."""
-    return F.format_number(value, "0.#")
+    return F.call_function("format_number", value, F.lit("0.#"))

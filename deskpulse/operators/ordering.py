@@ -32,3 +32,22 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq", partition
         .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
         .drop("_part", "_offset", "_local")
     )
+
+
+def top_k_per_group(
+    df: DataFrame, group: list[str], order: list[Column], k: int, rank_name: str = "rank", buckets: int = 64
+) -> DataFrame:
+    """Rows ranked 1..k per group, ties broken by ``order``, exactly.
+
+    A large group (a month with millions of distinct terms, say) would be
+    sorted in one task by a plain window. The rows are first cut to the top
+    ``k`` inside ``buckets`` hash slices of each group, which hold the
+    group's top ``k`` between them, and only those are ranked per group.
+    ``order`` must be a total order for the ranking to be unique.
+    """
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*[c for c in df.columns]), F.lit(buckets)))
+    first = sliced.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order))
+    ).where(F.col("_r") <= k)
+    final = first.withColumn(rank_name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int"))
+    return final.where(F.col(rank_name) <= k).drop("_slice", "_r")
