@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import collections
 import datetime as dt
 import math
 from pathlib import Path
@@ -23,10 +22,6 @@ def duckdb_rows(folder: Path, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -34,8 +29,17 @@ def _norm(v):
     return v
 
 
-def as_multiset(rows) -> collections.Counter:
-    return collections.Counter(tuple(_norm(v) for v in r) for r in rows)
+def _key(row):
+    """Sort key: exact values, floats coarsened so near-equal floats sort together."""
+    return tuple(
+        (1, "") if v is None else (0, round(v, 3)) if isinstance(v, float) else (0, repr(v)) for v in row
+    )
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -46,7 +50,8 @@ def assert_same(spark_df, folder: Path, sql: str) -> None:
     s_cols, s_rows = spark_rows(spark_df)
     d_cols, d_rows = duckdb_rows(folder, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
-    s, d = as_multiset(s_rows), as_multiset(d_rows)
-    only_spark = list((s - d).elements())[:5]
-    only_duck = list((d - s).elements())[:5]
-    assert not only_spark and not only_duck, f"spark only {only_spark}; duckdb only {only_duck}"
+    assert len(s_rows) == len(d_rows), f"{len(s_rows)} rows on Spark, {len(d_rows)} in DuckDB"
+    s = sorted((tuple(_norm(v) for v in r) for r in s_rows), key=_key)
+    d = sorted((tuple(_norm(v) for v in r) for r in d_rows), key=_key)
+    bad = [(a, b) for a, b in zip(s, d) if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b))]
+    assert not bad, f"first differences (spark, duckdb): {bad[:3]}"
