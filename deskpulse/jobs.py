@@ -389,7 +389,7 @@ def address_cleanup(spark: SparkSession, folder: str, path: str | None = None) -
     """Write the trimmed, lower-cased address table and return it."""
     t = Tables(spark, folder)
     target = path or os.path.join(run_folder(spark, "addresses"), "clean")
-    AD.address_cleanup(t.user_emails(), t.users()).write.mode("overwrite").parquet(target)
+    AD.address_cleanup(t.user_emails(), t.users()).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -397,7 +397,7 @@ def ticket_quality_check(spark: SparkSession, folder: str, path: str | None = No
     """Write tickets failing a validation rule, with the rule, and return them."""
     t = Tables(spark, folder)
     target = path or os.path.join(run_folder(spark, "quality"), "quarantine")
-    Q.ticket_quality_check(t.tickets(), t.users()).write.mode("overwrite").parquet(target)
+    Q.ticket_quality_check(t.tickets(), t.users()).write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -65,7 +65,8 @@ def run_requests(
 ) -> DataFrame:
     """Run every valid request and quarantine the others.
 
-    Invalid requests are written to ``quarantine_path`` with their reason.
+    Invalid requests are written to ``quarantine_path`` with their reason
+    (partitioned by reason, so a rerun replaces the same partitions).
     One report per distinct requested period is written to ``report_path``,
     replacing only those partitions, so a restarted run ends with the same
     table. Returns one row per valid request, read from the report table.
@@ -75,6 +76,8 @@ def run_requests(
         resolved.where(~F.col("valid"))
         .select("request_id", "reason")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("reason")
         .parquet(quarantine_path)
     )
     valid = resolved.where(F.col("valid"))
