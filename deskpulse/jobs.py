@@ -435,3 +435,31 @@ def similar_ticket_titles(spark: SparkSession, folder: str) -> DataFrame:
 def title_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most frequent subject terms per month."""
     return D.title_term_counts(Tables(spark, folder).tickets())
+
+
+# ---------------------------------------------------------------------------
+# Models
+# ---------------------------------------------------------------------------
+
+
+def solve_time_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Predicted solve hours of tickets opened in 2025, learned from earlier
+    tickets; the fitted model is saved under the shared folder."""
+    from deskpulse.plans.models import solve_time_model as fit_and_predict
+
+    target = model_path or os.path.join(run_folder(spark, "models"), "solve_time")
+    return fit_and_predict(Tables(spark, folder).tickets(), model_path=target)
+
+
+def technician_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Technicians grouped into work profiles by the mix of their weekly work."""
+    from deskpulse.plans.models import technician_profiles
+
+    return technician_profiles(technician_week_counters(spark, folder))
+
+
+def backlog_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The open backlog forecast for the next eight weeks."""
+    from deskpulse.plans.models import backlog_forecast as forecast
+
+    return forecast(T.open_backlog_by_day(Tables(spark, folder).tickets()))
