@@ -59,19 +59,16 @@ def busiest_updaters(tickets: DataFrame, min_share: float = 0.01) -> DataFrame:
     ``min_share`` of all tickets that have one.
 
     Counting is a partial aggregate, so every map task sends one row per
-    id it saw; the total is a one-row aggregate attached by a broadcast
-    equi-join on a constant key.
+    id it saw; the total is a scalar subquery over the counted ids.
     """
     counted = (
         tickets.where(F.col("last_updater_id").isNotNull())
         .groupBy("last_updater_id")
         .agg(F.count(F.lit(1)).alias("tickets"))
     )
-    total = counted.agg(F.sum("tickets").alias("_n")).withColumn("_k", F.lit(1))
+    total = counted.agg(F.sum("tickets")).scalar()
     return (
-        counted.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .withColumn("share", F.col("tickets") / F.col("_n"))
+        counted.withColumn("share", F.col("tickets") / total)
         .where(F.col("share") >= min_share)
         .select("last_updater_id", "tickets", "share")
     )

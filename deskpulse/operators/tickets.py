@@ -165,7 +165,7 @@ def weekly_throughput(tickets: DataFrame) -> DataFrame:
 def created_heatmap(tickets: DataFrame) -> DataFrame:
     """Tickets by weekday (1 Monday .. 7 Sunday) and hour of opening, with shares.
 
-    The share's denominator is summed over the at most 168 result rows.
+    The share's denominator is a scalar subquery over the at most 168 cells.
     """
     cells = (
         tickets.where(F.col("created_at").isNotNull())
@@ -175,7 +175,7 @@ def created_heatmap(tickets: DataFrame) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("tickets"))
     )
-    return cells.withColumn("share", F.col("tickets") / F.sum("tickets").over(Window.partitionBy()))
+    return cells.withColumn("share", F.col("tickets") / cells.agg(F.sum("tickets")).scalar())
 
 
 def open_backlog_by_day(tickets: DataFrame) -> DataFrame:
