@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskpulse.functions.clock import seconds_between
+
 # Readable German names of the ticket status codes; every other code is unknown.
 STATUS_LABELS = {
     1: "Neu",
@@ -47,7 +49,7 @@ def handling_time(start: Column, end: Column) -> Column:
 
     No end gives 'Noch nicht abgeschlossen'; an end without a start gives null.
     """
-    d = F.abs(F.timestamp_diff("SECOND", start, end))
+    d = F.abs(seconds_between(start, end))
     days = F.floor(d / 86400)
     hours = F.floor((d % 86400) / 3600)
     minutes = F.floor((d % 3600) / 60)

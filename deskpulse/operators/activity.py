@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions import periods as P
+from deskpulse.functions.clock import key_ticket_id, order_key
 from deskpulse.functions.labels import COUNTERS, full_name
 from deskpulse.operators.ordering import number_rows
 
@@ -80,9 +81,13 @@ def tickets_by_period(tickets: DataFrame, kinds: tuple[str, ...] = P.PERIOD_KIND
 # ---------------------------------------------------------------------------
 
 
-def roster_keys(roster: DataFrame) -> DataFrame:
-    """Distinct lower-cased roster addresses: the set an address must be in."""
-    return roster.where(F.col("email").isNotNull()).select(F.lower("email").alias("roster_key")).distinct()
+def roster_keys(roster: DataFrame, distinct: bool = True) -> DataFrame:
+    """Lower-cased roster addresses: the set an address must be in.
+
+    A semi-join needs no ``distinct``; other joins do.
+    """
+    keys = roster.where(F.col("email").isNotNull()).select(F.lower("email").alias("roster_key"))
+    return keys.distinct() if distinct else keys
 
 
 def roster_address_rows(users: DataFrame, user_emails: DataFrame, roster: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def roster_address_rows(users: DataFrame, user_emails: DataFrame, roster: DataFr
     Columns ``user_id, email, first_name, last_name``; a repeated address row
     stays repeated. Rows of ids without an account are dropped.
     """
-    keys = roster_keys(roster)
+    keys = roster_keys(roster, distinct=False)
     matched = user_emails.where(F.col("email").isNotNull()).join(
         keys, F.lower(F.col("email")) == F.col("roster_key"), "left_semi"
     )
@@ -129,15 +134,17 @@ def counter_columns(start: Column, end: Column, user: Column) -> list[Column]:
 def updater_counters(period_tickets: DataFrame) -> DataFrame:
     """Counters per period and last updater, plus its oldest and newest ticket.
 
-    ``oldest`` and ``newest`` are the least and greatest ``(created_at,
-    ticket_id)`` with a null ``created_at`` least. Aggregating here, before
-    any join, lets Spark combine each map task's rows first, so a very busy
+    ``oldest`` and ``newest`` are the least and greatest ``order_key`` of
+    the account's tickets: ``(created_at, ticket_id)`` with a null
+    ``created_at`` least. Aggregating here, before any join, lets Spark
+    combine each map task's rows in a hash table first, so a very busy
     account costs one row per task in the shuffle.
     """
+    key = order_key(F.col("created_at"), F.col("ticket_id"))
     return period_tickets.groupBy(*PERIOD_KEYS, F.col("last_updater_id").alias("user_id")).agg(
         *counter_columns(F.col("period_start"), F.col("period_end"), F.col("last_updater_id")),
-        F.min(F.struct("created_at", "ticket_id")).alias("oldest"),
-        F.max(F.struct("created_at", "ticket_id")).alias("newest"),
+        F.min(key).alias("oldest"),
+        F.max(key).alias("newest"),
     )
 
 
@@ -177,21 +184,13 @@ def address_summary(weighted: DataFrame) -> DataFrame:
     keyed = weighted.select(
         *PERIOD_KEYS,
         "email",
-        F.struct(
-            neg_closed.alias("neg_closed"),
-            F.col("oldest.created_at").alias("created_at"),
-            F.col("oldest.ticket_id").alias("ticket_id"),
-        ).alias("slot"),
-        F.struct(
-            neg_closed.alias("neg_closed"),
-            F.col("newest.created_at").alias("created_at"),
-            F.col("newest.ticket_id").alias("ticket_id"),
-        ).alias("last_key"),
+        F.struct(neg_closed.alias("neg_closed"), F.col("oldest").alias("ticket")).alias("slot"),
+        F.struct(neg_closed.alias("neg_closed"), F.col("newest").alias("ticket")).alias("last_key"),
         F.struct(
             "first_name",
             full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
             *COUNTERS,
-            F.col("newest.ticket_id").alias("value_ticket_id"),
+            key_ticket_id(F.col("newest")).alias("value_ticket_id"),
         ).alias("values"),
     )
     grouped = keyed.groupBy(*PERIOD_KEYS, "email").agg(
@@ -203,7 +202,7 @@ def address_summary(weighted: DataFrame) -> DataFrame:
         "values.first_name",
         "values.full_name",
         *[F.col(f"values.{c}").alias(c) for c in COUNTERS],
-        F.col("slot.ticket_id").alias("slot_ticket_id"),
+        key_ticket_id(F.col("slot.ticket")).alias("slot_ticket_id"),
         F.col("values.value_ticket_id").alias("value_ticket_id"),
         "slot",
     )

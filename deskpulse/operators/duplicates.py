@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions import periods as P
+from deskpulse.functions.clock import seconds_between, wall_seconds
 from deskpulse.functions.text import title_normal_form, title_terms
 from deskpulse.operators.ordering import top_k_per_group
 
 
 def _bucket(ts: str, width_seconds: int):
     """Bucket number of a wall-clock time, free of any time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    seconds = F.timestamp_diff("SECOND", epoch, F.col(ts))
-    return F.floor(seconds / F.lit(width_seconds)).cast("long")
+    return F.floor(wall_seconds(F.col(ts)) / F.lit(width_seconds)).cast("long")
 
 
 def _neighbours(df: DataFrame, bucket: str) -> DataFrame:
@@ -48,7 +47,7 @@ def duplicate_tickets(tickets: DataFrame, max_gap_seconds: int = 3600) -> DataFr
         & (F.col("a.bucket") == F.col("b.bucket"))
         & (F.col("a.ticket_id") < F.col("b.ticket_id")),
     )
-    gap = F.abs(F.timestamp_diff("SECOND", F.col("a.created_at"), F.col("b.created_at")))
+    gap = F.abs(seconds_between(F.col("a.created_at"), F.col("b.created_at")))
     return pairs.select(
         F.col("a.ticket_id").alias("first_id"),
         F.col("b.ticket_id").alias("second_id"),
@@ -96,7 +95,7 @@ def similar_ticket_titles(tickets: DataFrame, threshold: float = 0.8, max_days:
             & (F.col("a.ticket_id") < F.col("b.ticket_id")),
         )
         .where(
-            (F.abs(F.timestamp_diff("SECOND", F.col("a.created_at"), F.col("b.created_at"))) <= width)
+            (F.abs(seconds_between(F.col("a.created_at"), F.col("b.created_at"))) <= width)
             & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * F.lit(threshold) - F.lit(1e-9))
         )
         .select(F.col("a.ticket_id").alias("first_id"), F.col("b.ticket_id").alias("second_id"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions import labels as L
+from deskpulse.functions.clock import seconds_between
 from deskpulse.functions import periods as P
 from deskpulse.operators.ordering import top_k_per_group
 
@@ -16,7 +17,7 @@ DONE_STATUSES = (5, 6)
 
 
 def _hours(start: str, end: str):
-    return F.timestamp_diff("SECOND", F.col(start), F.col(end)) / F.lit(3600.0)
+    return seconds_between(F.col(start), F.col(end)) / F.lit(3600.0)
 
 
 def solved_in_order(tickets: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def reopened_tickets(tickets: DataFrame) -> DataFrame:
 def stale_tickets(tickets: DataFrame, users: DataFrame, as_of: dt.date, min_days: int = 30) -> DataFrame:
     """Open tickets unchanged for at least ``min_days`` whole days before ``as_of``."""
     cutoff = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
-    idle = F.floor(F.timestamp_diff("SECOND", F.col("modified_at"), cutoff) / F.lit(86400)).cast("long")
+    idle = F.floor(seconds_between(F.col("modified_at"), cutoff) / F.lit(86400)).cast("long")
     stale = (
         tickets.where(F.col("status").isin(*OPEN_STATUSES) & F.col("modified_at").isNotNull())
         .withColumn("idle_days", idle)

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from deskpulse.functions.clock import whole_seconds
 from deskpulse.sources import schemas
 
 # Stored types that the Parquet reader widens to the declared type.
@@ -56,16 +57,15 @@ def check_schema(stored: StructType, declared: StructType, what: str) -> None:
 def read_table(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read ``path`` with ``schema`` after checking the stored schema."""
-    stored = spark.read.format(fmt).load(path).schema
-    check_schema(stored, schema, path)
-    return spark.read.format(fmt).schema(schema).load(path)
+    """Read ``path`` as ``schema``: exactly the declared columns and types.
 
-
-def whole_seconds(c: Column) -> Column:
-    """Cut a timestamp's fraction of a second, keeping its wall-clock value."""
-    sec = F.extract(F.lit("SECOND"), c)
-    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), sec - F.floor(sec))
+    The stored schema is checked first; the declared columns are then
+    selected from the same listing of files and cast to their declared
+    types, which only ever widens integers.
+    """
+    stored = spark.read.format(fmt).load(path)
+    check_schema(stored.schema, schema, path)
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _as_timestamp(value: dt.datetime | dt.date) -> dt.datetime:

@@ -26,7 +26,7 @@ from deskpulse.functions import periods as P
 from deskpulse.functions.labels import COUNTERS
 from deskpulse.operators.activity import counter_columns
 from deskpulse.sources import schemas
-from deskpulse.sources.readers import whole_seconds
+from deskpulse.functions.clock import whole_seconds
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
