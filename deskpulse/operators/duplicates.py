@@ -69,47 +69,57 @@ def similar_ticket_titles(tickets: DataFrame, threshold: float = 0.8, max_days:
     with each term set ordered from the rarest term, two sets of Jaccard
     similarity >= t share at least one of their first |s| - ceil(t |s|) + 1
     terms. Tickets meet only on shared prefix terms within the same creator
-    and neighbouring time buckets; candidates are then checked exactly.
+    and neighbouring time buckets. A pair sharing several prefix terms is
+    kept only at the rarest of them, so every pair is produced once, and the
+    ordered term sets travel with the candidates to be checked exactly.
     """
     width = max_days * 86400
-    docs = (
-        ticket_terms(tickets.where(F.col("creator_id").isNotNull() & F.col("created_at").isNotNull()))
-        .select("ticket_id", "creator_id", "created_at", "terms", F.size("terms").alias("n"))
-        .withColumn("bucket", _bucket("created_at", width))
+    exploded = tickets.where(F.col("creator_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        "ticket_id",
+        "creator_id",
+        "created_at",
+        _bucket("created_at", width).alias("bucket"),
+        F.explode(title_terms(F.col("title"))).alias("term"),
     )
-    exploded = docs.select("ticket_id", "creator_id", "created_at", "n", "bucket", F.explode("terms").alias("term"))
     rarity = exploded.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    keep = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
-    ranked = exploded.join(rarity, "term").withColumn(
-        "pos", F.row_number().over(Window.partitionBy("ticket_id").orderBy("df", "term"))
+    ordered = (
+        exploded.join(rarity, "term")
+        .groupBy("ticket_id", "creator_id", "created_at", "bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("df", "term"))).alias("ranked"))
+        .select(
+            "ticket_id",
+            "creator_id",
+            "created_at",
+            "bucket",
+            F.transform("ranked", lambda x: x["term"]).alias("terms"),
+        )
+        .withColumn("n", F.size("terms"))
+        .checkpoint()
     )
-    prefix = ranked.where(F.col("pos") <= keep).select("ticket_id", "creator_id", "created_at", "n", "bucket", "term")
+    keep = (F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1).cast("int")
+    prefix = ordered.withColumn("prefix", F.slice("terms", 1, keep)).withColumn("term", F.explode("prefix"))
     a = prefix.alias("a")
     b = _neighbours(prefix, "bucket").alias("b")
-    candidates = (
-        a.join(
-            b,
-            (F.col("a.creator_id") == F.col("b.creator_id"))
-            & (F.col("a.term") == F.col("b.term"))
-            & (F.col("a.bucket") == F.col("b.bucket"))
-            & (F.col("a.ticket_id") < F.col("b.ticket_id")),
-        )
-        .where(
-            (F.abs(seconds_between(F.col("a.created_at"), F.col("b.created_at"))) <= width)
-            & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * F.lit(threshold) - F.lit(1e-9))
-        )
-        .select(F.col("a.ticket_id").alias("first_id"), F.col("b.ticket_id").alias("second_id"))
-        .distinct()
+    pairs = a.join(
+        b,
+        (F.col("a.creator_id") == F.col("b.creator_id"))
+        & (F.col("a.term") == F.col("b.term"))
+        & (F.col("a.bucket") == F.col("b.bucket"))
+        & (F.col("a.ticket_id") < F.col("b.ticket_id")),
+    ).where(
+        (F.abs(seconds_between(F.col("a.created_at"), F.col("b.created_at"))) <= width)
+        & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * F.lit(threshold) - F.lit(1e-9))
+        & (F.element_at(F.array_intersect("a.prefix", "b.prefix"), 1) == F.col("a.term"))
     )
-    terms = docs.select("ticket_id", "terms")
-    checked = candidates.join(
-        terms.select(F.col("ticket_id").alias("first_id"), F.col("terms").alias("t1")), "first_id"
-    ).join(terms.select(F.col("ticket_id").alias("second_id"), F.col("terms").alias("t2")), "second_id")
-    shared = F.size(F.array_intersect("t1", "t2"))
-    union = F.size(F.array_union("t1", "t2"))
+    shared = F.size(F.array_intersect("a.terms", "b.terms"))
     return (
-        checked.withColumn("shared", shared)
-        .withColumn("union", union)
+        pairs.select(
+            F.col("a.ticket_id").alias("first_id"),
+            F.col("b.ticket_id").alias("second_id"),
+            shared.alias("shared"),
+            (F.col("a.n") + F.col("b.n")).alias("sizes"),
+        )
+        .withColumn("union", F.col("sizes") - F.col("shared"))
         .where(F.col("shared") >= F.col("union") * F.lit(threshold) - F.lit(1e-9))
         .select("first_id", "second_id", (F.col("shared") / F.col("union")).alias("jaccard"))
     )
