@@ -23,6 +23,7 @@ from deskpulse.operators import counters as C
 from deskpulse.operators import duplicates as D
 from deskpulse.operators import leaderboard as LB
 from deskpulse.operators import quality as Q
+from deskpulse.operators import steps as S
 from deskpulse.operators import tickets as T
 from deskpulse.plans import report as R
 from deskpulse.plans import runs
@@ -192,6 +193,149 @@ def row_weighted_totals(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
     return A.row_weighted_totals(_weekly_weighted(spark, folder, as_of))
 
 
+# ---------------------------------------------------------------------------
+# Ranking steps, one at a time (week containing ``as_of``)
+# ---------------------------------------------------------------------------
+
+
+def period_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticket with the working week of its last change."""
+    return S.period_bounds(Tables(spark, folder).tickets(), "week")
+
+
+def period_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticket with the calendar month of its last change."""
+    return S.period_bounds(Tables(spark, folder).tickets(), "month")
+
+
+def period_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticket with the calendar year of its last change."""
+    return S.period_bounds(Tables(spark, folder).tickets(), "year")
+
+
+def period_caption(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticket's week, month and year label and caption."""
+    return S.period_captions(Tables(spark, folder).tickets())
+
+
+def _week_tickets(spark, folder, as_of):
+    period = P.resolve_period("week", as_of)
+    tables = Tables(spark, folder)
+    return tables, period, A.filter_period(tables.tickets(period), period)
+
+
+def filter_period(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Tickets last changed in the week, both bounds inclusive."""
+    return _week_tickets(spark, folder, as_of)[2]
+
+
+def join_technician(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The week's tickets credited to their last updater's account."""
+    tables, _, tickets = _week_tickets(spark, folder, as_of)
+    return S.join_technician(tickets, tables.users())
+
+
+def join_technician_email(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The credited tickets with every stored address of the account."""
+    tables, _, tickets = _week_tickets(spark, folder, as_of)
+    return S.join_technician_email(S.join_technician(tickets, tables.users()), tables.user_emails())
+
+
+def join_creator(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The week's tickets with their creator's names."""
+    tables, _, tickets = _week_tickets(spark, folder, as_of)
+    return S.join_creator(tickets, tables.users())
+
+
+def join_last_updater(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The week's tickets with their last updater's names."""
+    tables, _, tickets = _week_tickets(spark, folder, as_of)
+    return S.join_last_updater(tickets, tables.users())
+
+
+def filter_has_email(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Credited ticket rows whose updater has a stored address."""
+    return S.filter_has_email(join_technician_email(spark, folder, as_of))
+
+
+def filter_roster(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Credited ticket rows whose address is on the roster."""
+    rows = filter_has_email(spark, folder, as_of)
+    return S.filter_roster(rows, Tables(spark, folder).roster())
+
+
+def _account_counter(spark, folder, as_of, name):
+    tables, period, tickets = _week_tickets(spark, folder, as_of)
+    counters = S.account_counters(
+        A.tickets_in_period(tickets, period), tables.users(), tables.user_emails(), readers.load_roster(tables.roster())
+    )
+    return counters.select("user_id", name)
+
+
+def count_created(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per roster account: tickets it created on or after the week's start."""
+    return _account_counter(spark, folder, as_of, "created_count")
+
+
+def count_processed(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per roster account: tickets it last changed in the week."""
+    return _account_counter(spark, folder, as_of, "processed_count")
+
+
+def count_waiting(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per roster account: waiting tickets it last changed in the week."""
+    return _account_counter(spark, folder, as_of, "waiting_count")
+
+
+def count_solved(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per roster account: solved tickets it last changed in the week."""
+    return _account_counter(spark, folder, as_of, "solved_count")
+
+
+def count_closed(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per roster account: closed tickets whose solve time lies in the week."""
+    return _account_counter(spark, folder, as_of, "closed_count")
+
+
+def _weekly_summary(spark, folder, as_of):
+    return A.address_summary(_weekly_weighted(spark, folder, as_of))
+
+
+def technician_score(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each roster address's counters and weighted score for the week."""
+    scored = S.technician_scores(_weekly_summary(spark, folder, as_of))
+    return scored.select("email", "first_name", *L.COUNTERS, "score")
+
+
+def sort_by_score(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The week's scored addresses in ranking order."""
+    ordered = S.sort_by_score(S.technician_scores(_weekly_summary(spark, folder, as_of)))
+    return ordered.select("email", "score", "slot_ticket_id")
+
+
+def rank_technicians(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Positions 1..n of the week's scored addresses; ties get distinct positions."""
+    return LB.rank_summary(_weekly_summary(spark, folder, as_of)).select("position", "email", "score")
+
+
+def podium_badges(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The week's positions with tier and medal; every position is kept."""
+    return LB.rank_summary(_weekly_summary(spark, folder, as_of)).select("position", "email", "tier", "badge")
+
+
+def report_document(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The week's report: subject and HTML body, not yet written."""
+    period = P.resolve_period("week", as_of)
+    return R.build_report("week", as_of, *Tables(spark, folder).ranking_inputs(period))
+
+
+def write_report(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
+    """Write the week's report to the report table; return the table as written."""
+    target = path or os.path.join(run_folder(spark, "reports"), "report")
+    R.write_reports(report_document(spark, folder, as_of), target)
+    return R.read_reports(spark, target)
+
+
 # ---------------------------------------------------------------------------
 # Reports
 # ---------------------------------------------------------------------------

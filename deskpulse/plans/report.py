@@ -161,14 +161,20 @@ def report_documents(
     with the ranking rows of ``ranked`` in position order. A period with no
     ranked address still gets its report, with an empty table."""
     template = template or default_template()
-    rows = report_rows(ranked).groupBy("period", "period_start").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("position", "row_html"))), lambda r: r["row_html"]),
-            "",
-        ).alias("rows_html")
+    rows = report_rows(ranked).groupBy("period", "period_start").agg(_joined_rows().alias("rows_html"))
+    return _documents(periods.join(rows, ["period", "period_start"], "left"), template)
+
+
+def _joined_rows() -> Column:
+    """Aggregate: the group's ``row_html`` values joined in position order."""
+    return F.array_join(
+        F.transform(F.array_sort(F.collect_list(F.struct("position", "row_html"))), lambda r: r["row_html"]), ""
     )
+
+
+def _documents(df: DataFrame, template: ReportTemplate) -> DataFrame:
     label, caption = F.col("label"), F.col("caption")
-    return periods.join(rows, ["period", "period_start"], "left").select(
+    return df.select(
         "period",
         "period_start",
         _fill(template.subject, label, caption).alias("subject"),
@@ -178,12 +184,21 @@ def report_documents(
     )
 
 
-def period_table(spark: SparkSession, period: P.Period) -> DataFrame:
-    """A one-row table describing ``period``."""
-    return spark.createDataFrame(
-        [(period.kind, period.start, period.end, period.label, period.caption)],
-        "period string, period_start timestamp_ntz, period_end timestamp_ntz, label string, caption string",
+def period_report(ranked: DataFrame, period: P.Period, template: ReportTemplate | None = None) -> DataFrame:
+    """The one-row report of ``period`` from its ranking.
+
+    A global aggregate returns exactly one row even for an empty ranking,
+    so the period's description is attached as literals without a join.
+    """
+    rows = report_rows(ranked).agg(_joined_rows().alias("rows_html"))
+    described = rows.select(
+        F.lit(period.kind).alias("period"),
+        F.lit(period.start).cast("timestamp_ntz").alias("period_start"),
+        F.lit(period.label).alias("label"),
+        F.lit(period.caption).alias("caption"),
+        "rows_html",
     )
+    return _documents(described, template or default_template())
 
 
 def periods_of(period_tickets: DataFrame) -> DataFrame:
@@ -206,7 +221,7 @@ def build_report(
     period = P.resolve_period(kind, as_of)
     in_period = tickets_in_period(tickets, period)
     ranked = rank_summary(period_summary(in_period, users, user_emails, roster))
-    return report_documents(ranked, period_table(tickets.sparkSession, period), template)
+    return period_report(ranked, period, template)
 
 
 def history_reports(

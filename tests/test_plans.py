@@ -10,7 +10,7 @@ import pytest
 from deskpulse import jobs
 
 WRITERS = {
-    "report_week", "report_month", "report_year", "report_requests_run", "report_backfill",
+    "report_week", "report_month", "report_year", "report_requests_run", "report_backfill", "write_report",
     "address_cleanup", "ticket_quality_check", "solve_time_model", "technician_profile_clusters",
 }
 NAMES = sorted(
@@ -38,3 +38,22 @@ def test_leaderboard_aggregates_partially_and_prunes(spark, data_root):
     tickets_scan = [line for line in plan.splitlines() if "tickets.parquet" in line or "ReadSchema: struct<ticket_id" in line]
     assert tickets_scan
 
+
+
+def test_sort_by_score_follows_ranking_positions(spark, data_root):
+    from deskpulse import jobs
+
+    folder = str(data_root / "sf0.01")
+    ordered = [r.email for r in jobs.sort_by_score(spark, folder).collect()]
+    ranked = [r.email for r in jobs.rank_technicians(spark, folder).orderBy("position").collect()]
+    assert ordered == ranked
+
+
+def test_written_report_equals_report_document(spark, data_root, tmp_path):
+    from deskpulse import jobs
+
+    folder = str(data_root / "sf0.001")
+    doc = jobs.report_document(spark, folder).collect()
+    written = jobs.write_report(spark, folder, path=str(tmp_path / "report")).collect()
+    assert [tuple(r) for r in doc] == [tuple(r) for r in written]
+    assert len(doc) == 1
