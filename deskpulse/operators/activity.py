@@ -290,7 +290,7 @@ def activity_order() -> list[Column]:
 def sort_activity(activity: DataFrame) -> DataFrame:
     """Number the detail rows 1..n in the order that fixes slots and values."""
     numbered = number_rows(activity.select("email", "ticket_id", "created_at", "closed_count"), activity_order())
-    return numbered.select("seq", "email", "ticket_id", "created_at", "closed_count")
+    return numbered.select(F.col("seq").cast("int").alias("seq"), "email", "ticket_id", "created_at", "closed_count")
 
 
 def row_weighted_totals(weighted: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ _PART_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition id abov
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "seq", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..n following ``order``.
+    """Add ``name`` = 1..n (a long) following ``order``.
 
     A window with no partition key would sort every row in a single task.
     Instead the rows are range-partitioned on the order, sorted inside each
@@ -29,7 +29,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq", partition
     )
     return (
         local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+        .withColumn(name, F.col("_offset") + F.col("_local") + 1)
         .drop("_part", "_offset", "_local")
     )
 
