@@ -65,13 +65,19 @@ def similar_ticket_titles(tickets: DataFrame, threshold: float = 0.8, max_days:
     """Pairs from the same creator, opened at most ``max_days`` apart, whose
     subject term sets have Jaccard similarity of at least ``threshold``.
 
-    Candidates come from prefix filtering, which finds every qualifying pair:
-    with each term set ordered from the rarest term, two sets of Jaccard
-    similarity >= t share at least one of their first |s| - ceil(t |s|) + 1
-    terms. Tickets meet only on shared prefix terms within the same creator
-    and neighbouring time buckets. A pair sharing several prefix terms is
-    kept only at the rarest of them, so every pair is produced once, and the
-    ordered term sets travel with the candidates to be checked exactly.
+    Candidates come from prefix filtering, which finds every qualifying
+    pair. Each term set is ordered from the rarest term. A pair is looked
+    at from its larger set (the smaller ticket id among equal sizes): if
+    the larger set ``x`` and the smaller ``y`` have Jaccard similarity
+    >= t, they share a term among the first |x| - ceil(t |x|) + 1 terms of
+    ``x`` (its probe prefix) and the first |y| - ceil(2t / (1 + t) |y|) + 1
+    terms of ``y`` (its index prefix), since their overlap is at least
+    both t |x| and 2t / (1 + t) |y|. The index prefix is short (one term
+    for up to eight terms at t = 0.8) and starts with the rarest term, so
+    few tickets meet. Tickets meet only on such shared terms within the
+    same creator and neighbouring time buckets; a pair sharing several is
+    kept at the rarest, so every pair is produced once, and the ordered
+    term sets travel with the candidates to be checked exactly.
     """
     width = max_days * 86400
     exploded = tickets.where(F.col("creator_id").isNotNull() & F.col("created_at").isNotNull()).select(
@@ -96,26 +102,30 @@ def similar_ticket_titles(tickets: DataFrame, threshold: float = 0.8, max_days:
         .withColumn("n", F.size("terms"))
         .checkpoint()
     )
-    keep = (F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1).cast("int")
-    prefix = ordered.withColumn("prefix", F.slice("terms", 1, keep)).withColumn("term", F.explode("prefix"))
-    a = prefix.alias("a")
-    b = _neighbours(prefix, "bucket").alias("b")
+    n = F.col("n")
+    probe_len = (n - F.ceil(n * F.lit(threshold) - F.lit(1e-9)) + 1).cast("int")
+    index_len = (n - F.ceil(n * F.lit(2 * threshold / (1 + threshold)) - F.lit(1e-9)) + 1).cast("int")
+    probe = ordered.withColumn("prefix", F.slice("terms", 1, probe_len)).withColumn("term", F.explode("prefix"))
+    index = ordered.withColumn("prefix", F.slice("terms", 1, index_len)).withColumn("term", F.explode("prefix"))
+    a = probe.alias("a")
+    b = _neighbours(index, "bucket").alias("b")
+    larger = (F.col("a.n") > F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.ticket_id") < F.col("b.ticket_id")))
     pairs = a.join(
         b,
         (F.col("a.creator_id") == F.col("b.creator_id"))
         & (F.col("a.term") == F.col("b.term"))
         & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.ticket_id") < F.col("b.ticket_id")),
+        & larger,
     ).where(
         (F.abs(seconds_between(F.col("a.created_at"), F.col("b.created_at"))) <= width)
-        & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * F.lit(threshold) - F.lit(1e-9))
+        & (F.col("b.n") >= F.col("a.n") * F.lit(threshold) - F.lit(1e-9))
         & (F.element_at(F.array_intersect("a.prefix", "b.prefix"), 1) == F.col("a.term"))
     )
     shared = F.size(F.array_intersect("a.terms", "b.terms"))
     return (
         pairs.select(
-            F.col("a.ticket_id").alias("first_id"),
-            F.col("b.ticket_id").alias("second_id"),
+            F.least("a.ticket_id", "b.ticket_id").alias("first_id"),
+            F.greatest("a.ticket_id", "b.ticket_id").alias("second_id"),
             shared.alias("shared"),
             (F.col("a.n") + F.col("b.n")).alias("sizes"),
         )
@@ -138,5 +148,10 @@ def title_term_counts(tickets: DataFrame, top: int = 20) -> DataFrame:
 
 
 def required_prefix(n: int, threshold: float) -> int:
-    """Number of leading terms two sets of size ``n`` must be compared on."""
+    """Probe prefix: leading terms of the larger set of a pair to compare on."""
     return n - math.ceil(n * threshold - 1e-9) + 1
+
+
+def index_prefix(n: int, threshold: float) -> int:
+    """Index prefix: leading terms of the smaller set of a pair to compare on."""
+    return n - math.ceil(n * 2 * threshold / (1 + threshold) - 1e-9) + 1
