@@ -8,8 +8,9 @@ from deskpulse.sources.readers import (
     read_tickets,
     read_user_emails,
     read_users,
-    read_users_jdbc,
     read_tickets_jdbc,
+    read_user_emails_jdbc,
+    read_users_jdbc,
 )
 from deskpulse.sources.schemas import (
     REPORT_REQUESTS,
@@ -34,4 +35,5 @@ __all__ = [
     "load_roster",
     "read_tickets_jdbc",
     "read_users_jdbc",
+    "read_user_emails_jdbc",
 ]

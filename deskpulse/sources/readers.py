@@ -149,6 +149,7 @@ TICKET_SOURCE_COLUMNS = {
     "last_updater_id": "users_id_lastupdater",
 }
 USER_SOURCE_COLUMNS = {"user_id": "id", "first_name": "firstname", "last_name": "name"}
+USER_EMAIL_SOURCE_COLUMNS = {"user_id": "users_id", "email": "email"}
 
 
 def _read_jdbc(
@@ -181,8 +182,8 @@ def _read_jdbc(
 def read_tickets_jdbc(
     spark: SparkSession,
     url: str,
+    table: str,
     properties: dict[str, str],
-    table: str = "glpi_tickets",
     bounds: tuple[int, int] | None = None,
     num_partitions: int = 1,
 ) -> DataFrame:
@@ -209,8 +210,8 @@ def read_tickets_jdbc(
 def read_users_jdbc(
     spark: SparkSession,
     url: str,
+    table: str,
     properties: dict[str, str],
-    table: str = "glpi_users",
     bounds: tuple[int, int] | None = None,
     num_partitions: int = 1,
 ) -> DataFrame:
@@ -219,3 +220,19 @@ def read_users_jdbc(
         spark, url, table, USER_SOURCE_COLUMNS, schemas.USERS, properties,
         "user_id", bounds, num_partitions,
     )
+
+
+def read_user_emails_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    bounds: tuple[int, int] | None = None,
+    num_partitions: int = 1,
+) -> DataFrame:
+    """Read stored addresses from the helpdesk database over JDBC, every
+    row kept; with ``bounds`` the read is split on the account id."""
+    return _read_jdbc(
+        spark, url, table, USER_EMAIL_SOURCE_COLUMNS, schemas.USER_EMAILS, properties,
+        "user_id", bounds, num_partitions,
+    )
