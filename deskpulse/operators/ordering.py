@@ -51,3 +51,42 @@ def top_k_per_group(
     ).where(F.col("_r") <= k)
     final = first.withColumn(rank_name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int"))
     return final.where(F.col(rank_name) <= k).drop("_slice", "_r")
+
+
+def lower_median(df: DataFrame, keys: list[str], value: str, width: int = 3600) -> DataFrame:
+    """Per group of ``keys``: the value at position ceil(n/2) of the group's
+    whole-number ``value`` column sorted ascending, exactly.
+
+    No group is gathered into one task. Values are first counted per bucket
+    of ``width``, which partial aggregation combines map-side; a running
+    count over a group's non-empty buckets finds the bucket holding the
+    position and the rank inside it. Only that bucket's rows are then
+    counted value by value (at most ``width`` distinct values per group).
+    Keys must not be null. Returns ``keys`` and ``median``.
+    """
+    bucket = F.floor(F.col(value) / F.lit(width)).cast("long")
+    coarse = df.groupBy(*keys, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    running = coarse.select(
+        *keys,
+        "_b",
+        "_c",
+        F.sum("_c").over(by_bucket).alias("_upto"),
+        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    target = F.ceil(F.col("_n") / F.lit(2)).cast("long")
+    before = F.col("_upto") - F.col("_c")
+    chosen = running.where((F.col("_upto") >= target) & (before < target)).select(
+        *keys, "_b", (target - before).alias("_k")
+    )
+    inside = (
+        df.select(*keys, bucket.alias("_b"), F.col(value).alias("_v"))
+        .join(chosen, [*keys, "_b"])
+        .groupBy(*keys, "_k", "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    by_value = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("_upto", F.sum("_c").over(by_value))
+    return ranked.where((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_c") < F.col("_k"))).select(
+        *keys, F.col("_v").alias("median")
+    )

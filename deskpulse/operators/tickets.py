@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions import labels as L
 from deskpulse.functions.clock import seconds_between
 from deskpulse.functions import periods as P
-from deskpulse.operators.ordering import top_k_per_group
+from deskpulse.operators.ordering import lower_median, top_k_per_group
 
 OPEN_STATUSES = (1, 2, 3, 4)
 DONE_STATUSES = (5, 6)
@@ -257,17 +257,32 @@ def top_requesters_month(tickets: DataFrame, users: DataFrame, top: int = 10) ->
 
 def handling_time_by_technician(tickets: DataFrame, users: DataFrame) -> DataFrame:
     """Per last updater and month of solving: count, mean, lower median and
-    longest handling hours of its solved tickets."""
-    per_user = (
+    longest handling hours of its solved tickets.
+
+    The median is exact and found on whole seconds by ``lower_median``, so
+    a technician with a large share of all tickets is never gathered into
+    one task; dividing by 3600 afterwards gives the same value as the
+    ticket's own hours.
+    """
+    keys = ["month_start", "user_id"]
+    solved = (
         solved_in_order(tickets)
-        .groupBy(P.month_start(F.to_date("solved_at")).alias("month_start"), F.col("last_updater_id").alias("user_id"))
-        .agg(
-            F.count(F.lit(1)).alias("tickets"),
-            F.avg("hours").alias("avg_hours"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("median_hours"),
-            F.max("hours").alias("max_hours"),
+        .where(F.col("last_updater_id").isNotNull())
+        .select(
+            P.month_start(F.to_date("solved_at")).alias("month_start"),
+            F.col("last_updater_id").alias("user_id"),
+            "hours",
+            seconds_between(F.col("created_at"), F.col("solved_at")).alias("seconds"),
         )
     )
-    return per_user.join(users.select("user_id"), "user_id").select(
-        "month_start", "user_id", "tickets", "avg_hours", "median_hours", "max_hours"
+    per_user = solved.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.avg("hours").alias("avg_hours"),
+        F.max("hours").alias("max_hours"),
+    )
+    medians = lower_median(solved, keys, "seconds").select(*keys, (F.col("median") / F.lit(3600.0)).alias("median_hours"))
+    return (
+        per_user.join(medians, keys)
+        .join(users.select("user_id"), "user_id")
+        .select("month_start", "user_id", "tickets", "avg_hours", "median_hours", "max_hours")
     )
