@@ -90,20 +90,7 @@ def _log_error(pred, actual):
     return float(np.mean(np.abs(np.log1p(pred) - np.log1p(actual))))
 
 
-@pytest.mark.parametrize(
-    "scale",
-    [
-        "sf0.01",
-        pytest.param(
-            "sf0.1",
-            marks=pytest.mark.xfail(
-                reason="solve times do not depend on the allowed features at this scale; "
-                "the median baseline is not beaten",
-                strict=True,
-            ),
-        ),
-    ],
-)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_solve_time_model_beats_training_median(spark, data_root, scale, tmp_path):
     folder = _folder(data_root, scale)
     split = dt.datetime(2025, 1, 1)
