@@ -155,3 +155,39 @@ def test_backlog_forecast_matches_least_squares(spark, data_root):
         assert math.isclose(r.forecast_open, expected, rel_tol=1e-6, abs_tol=1e-6)
         assert r.lower_open <= r.forecast_open <= r.upper_open
         assert math.isclose(r.weekly_trend, slope, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_solve_time_model_cuts_at_observable_span(spark):
+    from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
+
+    from deskpulse.plans.models import solve_time_model
+
+    schema = StructType(
+        [
+            StructField("ticket_id", LongType()),
+            StructField("status", IntegerType()),
+            StructField("created_at", TimestampNTZType()),
+            StructField("solved_at", TimestampNTZType()),
+            StructField("modified_at", TimestampNTZType()),
+        ]
+    )
+    start = dt.datetime(2024, 6, 1, 8)
+    hours = [1, 2, 3, 10, 5000]  # the last is longer than any held-out ticket could show
+    rows = [(i + 1, 6, start, start + dt.timedelta(hours=h), None) for i, h in enumerate(hours)]
+    rows += [
+        (20, 1, start, None, None),  # still open
+        (21, 5, start, start - dt.timedelta(hours=1), None),  # solved before it was opened
+        (22, 5, None, start, None),  # no opening time
+        (30, 5, dt.datetime(2025, 1, 5), dt.datetime(2025, 1, 6), None),
+        (31, 6, dt.datetime(2025, 2, 1), dt.datetime(2025, 2, 1, 3), dt.datetime(2025, 3, 1)),
+        (32, 2, dt.datetime(2025, 2, 2), None, None),  # open, not scored
+    ]
+    tickets = spark.createDataFrame(rows, schema)
+    room = (dt.datetime(2025, 3, 1) - dt.datetime(2025, 1, 1)).total_seconds() / 3600
+    kept = sorted(h for h in hours if h <= room)
+    expected = kept[(len(kept) + 1) // 2 - 1]
+    got = {r.ticket_id: r.predicted_hours for r in solve_time_model(tickets).collect()}
+    assert got == {30: expected, 31: expected}
+    uncut = sorted(hours)[(len(hours) + 1) // 2 - 1]
+    plain = {r.ticket_id: r.predicted_hours for r in solve_time_model(tickets, condition_on_export=False).collect()}
+    assert plain == {30: uncut, 31: uncut}
