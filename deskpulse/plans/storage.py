@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _KEY = "spark.checkpoint.dir"
 
@@ -38,6 +38,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    Later steps read the same rows however often they run, and losing an
+    executor doesn't repeat the work before this point.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema, fmt: str = "parquet"):
     """The table at ``path`` read with ``schema``, or None when nothing is there yet."""
     from pyspark.errors import AnalysisException
