@@ -80,7 +80,7 @@ def nearest(
 
     ``vectors`` has ``vec_id`` and ``embedding``; the rows where ``is_query``
     holds are the queries, and every other row than the query's own id is a
-    candidate. At least ``share`` of every block is verified for each query,
+    candidate. Beside ``8 k`` vectors, ``share`` of every block is verified,
     which is what recall depends on. Returns ``query_id, rank, vec_id, score``;
     ties go to the smaller ``vec_id``. Vectors without a direction and rows
     without an id take no part, vectors of different sizes don't meet, and
@@ -101,7 +101,7 @@ def nearest(
             own = own.drop_duplicates("vec_id").sort_values("vec_id")
             asked = asked.drop_duplicates("vec_id")
             ids, lines = own["vec_id"].to_numpy(), SortedLines(np.stack(own["embedding"]))
-            wanted = max(int(share * len(ids)), 4 * k) + 1
+            wanted = int(share * len(ids)) + 8 * k + 1
             for name, query in zip(asked["vec_id"], asked["embedding"]):
                 at = lines.candidates(query, wanted)
                 at = at[ids[at] != name]
