@@ -13,6 +13,10 @@ the next shorter one. So each length has no more than one over that share,
 and the trie can go to every worker however large the corpus is. In the same
 way the costs of the words that hold a fixed share of all tokens go to every
 worker, and the rare words, which are no hot keys, meet their costs in a join.
+
+A text also adapts to itself: a word it has used before gets likelier with each
+use. The trie's probability then counts as ``OWN`` words seen in advance. Of the
+learned and the adapted code, the text takes the average probability.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ from deskpulse.plans.storage import staged
 
 #: Bytes of the longest context; with their number they fill 64 bits.
 DEPTH = 7
+#: How many of a text's words weigh as much as what was learned.
+OWN = 1600.0
 _END = b""  # the token that ends every text; no word is empty
 
 
@@ -53,11 +59,27 @@ def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     so_far = np.zeros(len(data) - 1, np.uint64)
     for k in range(DEPTH + 1):
         if k:
-            so_far[k - 1 :] += data[: len(data) - k] << np.uint64(8 * (k - 1))
+            so_far[k - 1 :] += data[: max(len(data) - k, 0)] << np.uint64(8 * (k - 1))
         context[:, k] = np.where(inside >= k, so_far + np.uint64((k + 1) << 56), 0)
     return np.repeat(np.arange(len(words)), sizes), data[1:].astype(np.int64), context
 
 
+def repeat_gain(log_expected, times, log=np.log):
+    """log10 of what ``times`` uses gain over as many first uses.
+
+    With ``expected`` uses in advance, given as log10 since it may be tiny,
+    that is the sum of log10(1 + j / expected) for 0 < j < times. Takes
+    arrays, or columns together with their ``log``.
+    """
+    expected = 10.0**log_expected
+
+    def log_gamma(x):  # Stirling's series, from 8 on
+        z = x + 8
+        return (z - 0.5) * log(z) - z + 1 / (12 * z) - 1 / (360 * z * z * z) - sum(log(x + i) for i in range(8))
+
+    return (log_gamma(expected + times) - log_gamma(expected + 1)) / float(np.log(10)) - (times - 1) * log_expected
+
+
 class Trie:
     """Counts of bytes after contexts, with the costs of escapes worked out."""
 
@@ -246,6 +268,7 @@ def score(
                 words = batch["word"].to_pylist()
                 yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(t.log10(words)) for t in tries.value)], ["word", "c", *costs])
 
+    again = [f"again{i}" for i in range(len(sizes))]
     doubles = ", ".join(f"{c} double" for c in costs)
     coded = staged(words.mapInArrow(code, f"word binary, c long, {doubles}"), "word_costs")
     is_common = F.col("c") * common_words >= max(n, 1)  # at most common_words of them
@@ -253,7 +276,7 @@ def score(
     places = {w: i for i, w in enumerate(table["word"].to_pylist())}
     values = np.stack([table[c].to_numpy().astype(float) for c in ("c", *costs)], axis=1)
     common = spark.sparkContext.broadcast((places, np.c_[np.log10((values[:, 0] + 1) / (n + v + 1)), values[:, 1:]]))
-    schema = f"doc_id long, text_hash long, word binary, times long, rows long, n_tokens long, n_known long, base double, {doubles}"
+    schema = f"doc_id long, text_hash long, word binary, times long, rows long, n_tokens long, n_known long, base double, {doubles}, {', '.join(f'{c} double' for c in again)}"
     names = [f.split()[0] for f in schema.split(", ")]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +288,9 @@ def score(
                 found = Counter(tokens(text.as_py()))
                 there = [(places[w], k) for w, k in found.items() if w in places]
                 at, k = np.array(there, np.int64).reshape(-1, 2).T
-                met.append((found.total(), int(k.sum()), *(k @ values[at])))
+                often, all_words = k > 1, found.total()
+                gain = repeat_gain(np.log10(OWN) + values[at[often], 1:], k[often, None]).sum(axis=0) - repeat_gain(np.log10(OWN), all_words)
+                met.append((all_words, int(k.sum()), *(k @ values[at]), *gain))
                 new = [w for w in found if w not in places]
                 of += [i] * len(new)
                 rare += new
@@ -291,9 +316,11 @@ def score(
         F.when(F.col("c") > 0, F.col("times")).otherwise(0).alias("n_known"),
         (F.col("times") * F.log10((F.col("c") + 1) / F.lit(float(n + v + 1)))).alias("base"),
         *((F.col("times") * F.col(c)).alias(c) for c in costs),
+        *(F.when(F.col("times") > 1, repeat_gain(F.col(c) + float(np.log10(OWN)), F.col("times"), F.ln)).otherwise(0.0).alias(a) for c, a in zip(costs, again)),
     )
     sums = parts.filter("word is null").select(*met.columns).union(met).groupBy("doc_id", "text_hash").agg(*(F.sum(c).alias(c) for c in met.columns[2:]))
-    each = [F.col(c) / F.col("rows") + float(np.log10(size / sum(sizes))) for c, size in zip(costs, sizes)]
+    learned = [F.col(c) / F.col("rows") + float(np.log10(size / sum(sizes) / 2)) for c, size in zip(costs, sizes)]
+    each = [*learned, *(c + F.col(a) / F.col("rows") for c, a in zip(learned, again))]
     best = F.array_max(F.array(*each))
     return sums.select(
         "doc_id",
