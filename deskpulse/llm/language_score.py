@@ -103,11 +103,10 @@ class Trie:
     def _find(self, follower: np.ndarray) -> np.ndarray:
         return np.minimum(np.searchsorted(self.follower, follower), max(len(self.follower) - 1, 0))
 
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word and the blank after it; an empty word is the end token."""
-        word, byte, context = _contexts(words)
+    def log10(self, word: np.ndarray, byte: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """The log10 probability of each word and the blank after it, from what ``_contexts`` gives for them."""
         if not len(self.context):
-            return np.bincount(word, np.full(len(word), -np.log10(256)), len(words))
+            return np.bincount(word, np.full(len(word), -np.log10(256)))
         cost = np.zeros(len(word))
         came_from = np.full(len(word), -1)  # the longer context that escaped
         left = np.arange(len(word))  # not coded yet
@@ -128,7 +127,7 @@ class Trie:
             known[known] = hit
             left = left[~known]
         cost[left] -= np.log10(256 - self.kinds[came_from[left]])
-        return np.bincount(word, cost, len(words))
+        return np.bincount(word, cost)
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -265,8 +264,8 @@ def score(
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                words = batch["word"].to_pylist()
-                yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(t.log10(words)) for t in tries.value)], ["word", "c", *costs])
+                coded = _contexts(batch["word"].to_pylist())
+                yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(t.log10(*coded)) for t in tries.value)], ["word", "c", *costs])
 
     again = [f"again{i}" for i in range(len(sizes))]
     doubles = ", ".join(f"{c} double" for c in costs)

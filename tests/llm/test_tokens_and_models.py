@@ -151,8 +151,8 @@ def test_trie_matches_plain_prediction():
     trie = language_score.Trie(c, b.astype(np.int64), np.array(list(pairs.values())))
     slow = plain.Ppm(of, language_score.DEPTH)
     asked = [*of, b"thesis", b"ant", b"zebra", "ß".encode(), b"bananabanana"]
-    assert trie.log10(asked) == pytest.approx([math.log10(slow.probability(w)) for w in asked])
-    assert sum(10 ** trie.log10([bytes([i]) for i in range(256) if i != 32] + [b""])) <= 1
+    assert trie.log10(*language_score._contexts(asked)) == pytest.approx([math.log10(slow.probability(w)) for w in asked])
+    assert sum(10 ** trie.log10(*language_score._contexts([bytes([i]) for i in range(256) if i != 32] + [b""]))) <= 1
 
 
 def test_repeated_words_gain_what_the_sum_says():
