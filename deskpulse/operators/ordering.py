@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.plans.storage import staged
+
 _PART_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -14,21 +16,22 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq", partition
     A window with no partition key would sort every row in a single task.
     Instead the rows are range-partitioned on the order, sorted inside each
     partition and numbered locally; each partition then adds the row count
-    of the partitions before it. The offsets table has one row per
-    partition, so broadcasting it is bounded by the partition count.
+    of the partitions before it. The partitioned rows are written once:
+    planning them anew for the counts could cut the ranges elsewhere. The
+    offsets table has one row per partition, so broadcasting it is bounded
+    by the partition count.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_part", F.spark_partition_id())
+    part = F.spark_partition_id()
+    within = F.monotonically_increasing_id() - part.cast("long") * F.lit(_PART_SHIFT)
+    tagged = staged(ranged.withColumns({"_part": part, "_local": within}), "numbered")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    local = tagged.withColumn(
-        "_local", F.monotonically_increasing_id() - F.col("_part").cast("long") * F.lit(_PART_SHIFT)
-    )
     return (
-        local.join(F.broadcast(offsets), "_part")
+        tagged.join(F.broadcast(offsets), "_part")
         .withColumn(name, F.col("_offset") + F.col("_local") + 1)
         .drop("_part", "_offset", "_local")
     )

@@ -28,7 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.plans.storage import read_if_exists
+from deskpulse.plans.storage import read_if_exists, shared_root
 from deskpulse.sources import schemas
 
 LEDGER_SCHEMA = "batch string, batch_order long, snapshot long, snapshot_dir string"
@@ -103,6 +103,7 @@ def merge_batches(exports: DataFrame, table: str) -> DataFrame:
     one). Returns the table after the merge.
     """
     spark = exports.sparkSession
+    shared_root(spark)  # where checkpoints go
     ledger = _ledger(spark, table)
     batches = exports.select("batch", "batch_order").distinct()
     if ledger is not None:
@@ -110,7 +111,7 @@ def merge_batches(exports: DataFrame, table: str) -> DataFrame:
     pending = batches.checkpoint()
     if pending.isEmpty():
         return merged_state(spark, table)
-    last = -1 if ledger is None else (ledger.agg(F.max("snapshot")).first()[0] or -1)
+    last = None if ledger is None else ledger.agg(F.max("snapshot")).first()[0]
     current = merged_state(spark, table).withColumn("batch_order", F.lit(None).cast("long"))
     incoming = exports.join(pending.select("batch"), "batch", "left_semi").select(*_COLUMNS, "batch_order")
     rank = F.struct(F.col("batch_order").isNotNull(), F.col("batch_order"))
@@ -120,7 +121,7 @@ def merge_batches(exports: DataFrame, table: str) -> DataFrame:
         .agg(F.max_by(F.struct(*_COLUMNS), rank).alias("row"))
         .select("row.*")
     )
-    snapshot = last + 1
+    snapshot = 0 if last is None else last + 1
     folder = f"{snapshot}-{uuid.uuid4().hex}"
     state.write.parquet(os.path.join(table, "snapshots", folder))
     (

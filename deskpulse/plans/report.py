@@ -34,22 +34,8 @@ REPORT_SCHEMA = StructType(
 )
 REPORT_COLUMNS = tuple(f.name for f in REPORT_SCHEMA.fields)
 
-# Counter headings of the ranking table, in counter order.
-COUNTER_HEADINGS = (
-    "Erstellte Tickets",
-    "Bearbeitete Tickets",
-    "Wartend",
-    "Gelöste Tickets",
-    "Geschlossene Tickets",
-)
-# Counter names used in the score formula, in counter order.
-FORMULA_NAMES = (
-    "Erstellte Tickets",
-    "Bearbeitete Tickets",
-    "Wartende Tickets",
-    "Gelöste Tickets",
-    "Geschlossene Tickets",
-)
+# What the counters are called in the report, in counter order.
+COUNTER_HEADINGS = ("Neu angelegt", "Betreut", "In Wartestellung", "Gelöst", "Abgeschlossen")
 
 
 def _weight_text(w: float) -> str:
@@ -57,10 +43,9 @@ def _weight_text(w: float) -> str:
 
 
 def score_formula(weights: dict[str, float] | None = None) -> str:
-    """The score formula as printed in the report."""
+    """How the counters make up the score, as printed in the report."""
     w = L.DEFAULT_WEIGHTS if weights is None else weights
-    terms = [f"({name} × {_weight_text(w[c])})" for name, c in zip(FORMULA_NAMES, L.COUNTERS)]
-    return "Score = " + " + ".join(terms)
+    return "Punkte = " + " + ".join(f"{_weight_text(w[c])} × {name}" for name, c in zip(COUNTER_HEADINGS, L.COUNTERS))
 
 
 @dataclass(frozen=True)
@@ -77,30 +62,18 @@ class ReportTemplate:
 
 
 def default_template(weights: dict[str, float] | None = None) -> ReportTemplate:
-    header_cells = "".join(f"<th>{h}</th>" for h in ("Position", "Mitarbeiter", *COUNTER_HEADINGS, "Score"))
+    columns = "".join(f"<th scope='col'>{h}</th>" for h in ("Platz", "Name", *COUNTER_HEADINGS, "Punkte"))
     head = (
-        "<html><head><meta charset='UTF-8'><style>"
-        "body{font-family:Arial,sans-serif;margin:20px}"
-        "table{width:100%;border-collapse:collapse}"
-        "th,td{padding:8px;text-align:left;border:1px solid #ddd}"
-        ".rank{font-weight:bold}"
-        ".gold{background-color:#ffd700;font-weight:bold}"
-        ".silver{background-color:#c0c0c0;font-weight:bold}"
-        ".bronze{background-color:#cd7f32;font-weight:bold}"
-        ".none{background-color:#f9f9f9}"
+        "<!DOCTYPE html><html lang='de'><head><meta charset='utf-8'><style>"
+        "table{border-spacing:0;font:15px/1.4 system-ui}"
+        "th{border-bottom:2px solid #345}"
+        "td,th{padding:.3em .9em}"
+        ".gold td{background:#fdf3c4}.silver td{background:#eceff1}.bronze td{background:#f6e3d3}"
         "</style></head><body>"
-        "<p>Diese Übersicht dient der Information und ist keine Bewertung einzelner Personen.</p>"
-        "<h2>Zusammenfassung für {label} Zeitraum: {caption}</h2>"
-        "<h3>Mitarbeiter-Ranking (nach Score):</h3>"
-        f"<table><tr>{header_cells}</tr>"
-    )
-    tail = (
-        "</table>"
-        "<h3>Score-Berechnung</h3>"
-        f"<p>{score_formula(weights)}</p>"
-        "<p>Automatisch erstellt aus den Helpdesk-Tickets.</p>"
-        "</body></html>"
+        "<h1>Helpdesk: {label} {caption}</h1>"
+        f"<table><thead><tr>{columns}</tr></thead><tbody>"
     )
+    tail = f"</tbody></table><p>{score_formula(weights)}</p></body></html>"
     return ReportTemplate(head=head, tail=tail)
 
 

@@ -66,7 +66,8 @@ def run_requests(
     """Run every valid request and quarantine the others.
 
     Invalid requests are written to ``quarantine_path`` with their reason
-    (partitioned by reason, so a rerun replaces the same partitions).
+    (partitioned by reason); a rerun replaces them as a whole, so a request
+    that was corrected leaves the quarantine.
     One report per distinct requested period is written to ``report_path``,
     replacing only those partitions, so a restarted run ends with the same
     table. Returns one row per valid request, read from the report table.
@@ -76,7 +77,7 @@ def run_requests(
         resolved.where(~F.col("valid"))
         .select("request_id", "reason")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("reason")
         .parquet(quarantine_path)
     )

@@ -61,8 +61,8 @@ def test_document_holds_rows_in_order_and_subject(spark, edge):
     assert d.period == "month" and d.period_start == dt.datetime(2024, 1, 1)
     positions = [int(m) for m in re.findall(r"<td class='rank'>(\d+)\. Position", d.body_html)]
     assert positions == [1, 2, 3, 4, 5, 6]
-    assert "Monat Zeitraum: 01.2024" in d.body_html
-    assert "Score = (Erstellte Tickets × 1.5) + (Bearbeitete Tickets × 2.5)" in d.body_html
+    assert "Monat 01.2024" in d.body_html
+    assert "Punkte = 1.5 × Neu angelegt + 2.5 × Betreut" in d.body_html
 
 
 def test_empty_ranking_still_reports(spark, edge):
