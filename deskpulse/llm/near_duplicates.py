@@ -112,12 +112,13 @@ def links(prints: DataFrame, max_bits: int, group_rows: int = 2048) -> DataFrame
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Every document's fingerprint and group: ``doc_id, text_hash, fp, component_id``.
+    """Every document's fingerprint and group: ``doc_id, text_hash, fp, component_id, component``.
 
     Documents are linked if their fingerprints differ in at most ``max_bits``
     bits; a group is what links connect, directly or over others, and is named
     by its smallest ``doc_id``. Texts without words link like any other.
-    One row for each input row.
+    ``component`` tells groups apart that have no id at all. One row for each
+    input row.
     """
     marked = staged(
         docs.select(
@@ -133,8 +134,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) ->
         "fp", "first", F.coalesce("component", "fp").alias("component")
     )
     names = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = placed.join(names, "component").select("fp", "component_id")
-    return marked.join(named, "fp").select("doc_id", "text_hash", "fp", "component_id")
+    named = placed.join(names, "component").select("fp", "component_id", "component")
+    return marked.join(named, "fp").select("doc_id", "text_hash", "fp", "component_id", "component")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -143,9 +144,9 @@ def keep_one_of_each(docs: DataFrame, words: int = 4, max_bits: int = 4) -> Data
     Rows that repeat the kept document's id and text stay once.
     """
     groups = near_duplicate_groups(docs, words, max_bits).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = groups.groupBy("component_id").agg(F.min_by("doc_id", "text_hash").alias("doc_id"), F.min("text_hash").alias("text_hash"))
-    rows = T.join_to_rows(docs, chosen.select("doc_id", "text_hash", F.lit(True).alias("kept"))).filter("kept")
-    return rows.select("row.*")
+    chosen = groups.groupBy("component").agg(F.min_by("doc_id", "text_hash").alias("doc_id"), F.min("text_hash").alias("text_hash"))
+    rows = T.join_to_rows(docs, chosen).filter("component is not null")
+    return rows.groupBy("component").agg(F.first("row").alias("row")).select("row.*")
 
 
 def near_duplicates(spark, folder: str) -> DataFrame:

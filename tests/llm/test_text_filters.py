@@ -103,7 +103,14 @@ def test_filters_keep_all_columns(odd_documents, no_documents, drop):
 def test_one_document_of_each_group_stays(odd_documents):
     groups = plain.near_groups([(r.doc_id, r.text) for r in odd_documents.collect()])
     kept = [r.doc_id for r in near_duplicates.keep_one_of_each(odd_documents).collect()]
-    assert Counter(kept) == Counter({g for _, _, g in groups})
+    # one id may name two groups, as rows can repeat it with another text
+    assert Counter(kept) == Counter(g for g, _ in {(g, fingerprint) for name, fingerprint, g in groups if name == g})
+
+
+def test_documents_without_id_stay_apart(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "green", "blue")]
+    docs = spark.createDataFrame([(None, t) for t in [*texts, texts[0]]], "doc_id long, text string")
+    assert sorted(r.text for r in near_duplicates.keep_one_of_each(docs).collect()) == sorted(texts)
 
 
 def test_queries_on_empty_tables(spark, empty_folder):
