@@ -35,8 +35,8 @@ def dedupe_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def dedupe_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop passages of 400 bytes or more that occur more than once."""
-    return drop_repeats(docs, length=400)
+    """Drop passages of over 50 words, or of 400 bytes or more, that occur more than once."""
+    return drop_repeats(docs, length=400, words=51)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,12 +12,15 @@ A stack scan turns the common prefixes into a tree of intervals: all places
 that share so many bytes to the right. The places of an interval are then
 compared to the left. Where what they share on both sides adds up to the wanted
 length, that is a repeat, and all of its places are reported, not neighbours only.
+
+Passages can also be measured in words. Every word is then replaced by a code of
+a few bytes, and the same search runs over the codes, whatever blanks lie between.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +33,8 @@ from deskpulse.plans.storage import staged
 
 #: Bytes of an anchor's piece, and of text that is hashed at once.
 PIECE, CHUNK = 50, 1 << 19
+#: Bytes of a word's code.
+CODE = 5
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -40,20 +45,47 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP = _DOWN = np.zeros(0, np.uint64)
 
 
-def _piece_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the piece that starts at each byte."""
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Sums of the bytes before each place, every byte times a power for its place."""
     global _UP, _DOWN
-    if len(_UP) < len(data):
-        n = max(len(data), CHUNK + 4096)
+    if len(_UP) < len(data) + 1:
+        n = max(len(data) + 1, CHUNK + 4096)
         _UP, _DOWN = _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
-    total = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _UP[: len(data)])]
-    n = len(data) - PIECE + 1
-    mixed = (total[PIECE:] - total[:n]) * _DOWN[:n]
-    mixed ^= mixed >> np.uint64(32)
+    return np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _UP[: len(data)])]
+
+
+def _mixed(sums: np.ndarray) -> np.ndarray:
+    mixed = sums ^ (sums >> np.uint64(32))
     mixed *= np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def _piece_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the piece that starts at each byte."""
+    total, n = _sums(data), len(data) - PIECE + 1
+    return _mixed((total[PIECE:] - total[:n]) * _DOWN[:n])
+
+
+def word_places(data: np.ndarray) -> np.ndarray:
+    """Start and end of every word."""
+    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    return np.flatnonzero(np.diff(np.r_[True, blank, True])).reshape(-1, 2)
+
+
+def word_codes(data: np.ndarray) -> np.ndarray:
+    """The codes of all words in a row."""
+    places, hashes, first = word_places(data), [], 0
+    while first < len(places):
+        at = places[first, 0]
+        last = max(int(np.searchsorted(places[:, 1], at + CHUNK, "right")), first + 1)
+        start, end = (places[first:last] - at).T
+        total = _sums(data[at : at + end[-1]])
+        hashes.append(_mixed((total[end] - total[start]) * _DOWN[start]))
+        first = last
+    codes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+    return np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 8)[:, :CODE]).ravel()
+
+
 def _windowed(best: np.ufunc, values: np.ndarray, width: int, fill: int) -> np.ndarray:
     """``best`` (minimum or maximum) of each run of ``width`` values, by its start."""
     n = len(values) - width + 1
@@ -205,7 +237,7 @@ def _scan(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
         yield from spans(pa.Table.from_batches(held))
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 8192) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 8192, code: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Where the texts repeat: ``text_a, text_b, copies, spans``, keyed by two hashes of the text.
 
     ``spans`` are the places ``start, end`` of bytes (UTF-8) that lie in a
@@ -213,8 +245,10 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 8192) -
     same one. They may overlap. ``copies`` counts the rows with that text;
     where there are several, all of it repeats and ``spans`` need not say so.
     Anchors with more than ``group_rows`` places are split into parts of that
-    size, and every two parts are compared in a task of their own.
+    size, and every two parts are compared in a task of their own. With ``code``,
+    all lengths and places are those in what it makes of a text's bytes.
     """
+    read = lambda text: (code or np.asarray)(np.frombuffer(text.as_buffer() or b"", np.uint8))
     texts = _named(docs)
     schema = "text_a long, text_b long, key long, place long, end long"
     names = ["text_a", "text_b", "key", "place", "end"]
@@ -224,7 +258,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 8192) -
         for batch in batches:
             rows, keys, places, ends = [], [], [], []
             for i, text in enumerate(batch["text"]):
-                data = np.frombuffer(text.as_buffer() or b"", np.uint8)
+                data = read(text)
                 if len(data) >= length:
                     place, key = anchors(data, length)
                     keep, spans = _thin_runs(place, key, length)
@@ -252,7 +286,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 8192) -
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch["text"]):
-                whole, marks = text.as_buffer().to_pybytes(), batch["marks"][i].values
+                whole, marks = read(text).tobytes(), batch["marks"][i].values
                 places = marks.field("place").to_pylist()
                 right = [whole[p : p + length] for p in places]
                 left = [whole[max(p - length + PIECE, 0) : p][::-1] for p in places]
@@ -309,26 +343,44 @@ def whole_characters(data: bytes, spans: list[tuple[int, int]]) -> list[tuple[in
     return out
 
 
-def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    """``row`` of every document, with ``copies`` and ``spans`` of its text."""
-    found = repeated_spans(docs, length)
+def word_spans(data: bytes, spans: list[dict] | None, copies: int | None, words: int) -> list[dict]:
+    """Spans of codes as spans of the text, from the first word's start to the last one's end."""
+    if spans is None and (copies or 0) < 2:
+        return []
+    places = word_places(np.frombuffer(data, np.uint8))
+    found = ((-(-a // CODE), b // CODE) for a, b in merged(spans, copies, CODE * len(places), CODE * words))
+    return [{"start": int(places[a, 0]), "end": int(places[b - 1, 1])} for a, b in found]
+
+
+def _with_spans(docs: DataFrame, length: int, words: int | None = None) -> DataFrame:
+    """``row`` of every document, with ``copies`` and ``spans`` of its text, and ``word_spans`` if ``words`` is given."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_a"), F.xxhash64(text, F.lit(1)).alias("text_b"))
-    return rows.join(found, ["text_a", "text_b"], "left").select("row", "copies", "spans")
+    rows = rows.join(repeated_spans(docs, length), ["text_a", "text_b"], "left")
+    if words is None:
+        return rows.select("row", "copies", "spans")
+    coded = repeated_spans(docs, CODE * words, code=word_codes).select("text_a", "text_b", F.col("spans").alias("word_spans"))
+    return rows.join(coded, ["text_a", "text_b"], "left").select("row", "copies", "spans", "word_spans")
+
 
+def drop_repeats(docs: DataFrame, length: int = 400, words: int = 51) -> DataFrame:
+    """The documents, all columns, without passages of ``length`` bytes or ``words`` words that repeat.
 
-def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """The documents, all columns, without what repeats; characters stay whole, null texts become empty."""
+    Either is enough: short words fill few bytes, and some scripts have no
+    blanks between words. Characters stay whole, null texts become empty.
+    """
 
     @F.pandas_udf("string")
-    def kept(texts: pd.Series, copies: pd.Series, spans: pd.Series) -> pd.Series:
+    def kept(texts: pd.Series, copies: pd.Series, spans: pd.Series, coded: pd.Series) -> pd.Series:
         out = []
-        for text, n, own in zip(texts, copies.fillna(0), spans):
+        for text, n, own, of_words in zip(texts, copies.fillna(0), spans, coded):
             data = (text or "").encode()
-            out.append(without(data, whole_characters(data, merged(own, n, len(data), length))).decode())
+            gone = [{"start": a, "end": b} for a, b in whole_characters(data, merged(own, n, len(data), length))]
+            gone += word_spans(data, of_words, n, words)
+            out.append(without(data, merged(gone, 0, len(data), length)).decode())
         return pd.Series(out, dtype=object)
 
-    rows = _with_spans(docs, length).select("row", kept("row.text", "copies", "spans").alias("kept"))
+    rows = _with_spans(docs, length, words).select("row", kept("row.text", "copies", "spans", "word_spans").alias("kept"))
     return T.replace_text(rows, docs.columns, F.col("kept"))
 
 

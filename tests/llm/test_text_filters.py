@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import plain
 import pytest
@@ -87,6 +88,25 @@ def test_repeats_with_split_anchors(spark, group_rows):
     assert got == {name: (removed, runs) for name, _, removed, runs, _ in plain.repeats(texts)}
 
 
+def test_passages_of_over_fifty_words_are_dropped(spark):
+    """Texts made up for the test: 51 short words are shared, with other blanks between, and 50 others."""
+    own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, short, unspaced = own("a", 51), own("b", 50), "".join(map(chr, range(0x4E00, 0x4E00 + 140)))
+    texts = [f"{own('c', 30)} {long} {own('d', 20)} {short} e", f"f {short} {own('g', 9)} {long.replace(' ', chr(10))}", f"h {unspaced}\ti", f"j\t{unspaced} k", own("l", 60), own("l", 60)]
+    assert len(long) < 400
+    kept = corpus_pipeline.dedupe_passages(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "")
+    want = [f"{own('c', 30)} {own('d', 20)} {short} e", f"f {short} {own('g', 9)}", "h i", "j k", "", ""]
+    assert [" ".join(r.text.split()) for r in kept.orderBy("doc_id").collect()] == want
+
+
+def test_word_codes_don_t_depend_on_place(monkeypatch):
+    data = np.frombuffer(b"  one two\tthree \n" * 50 + b"x" * 300 + b" one", np.uint8)
+    codes = repeated_passages.word_codes(data)
+    monkeypatch.setattr(repeated_passages, "CHUNK", 64)
+    assert (repeated_passages.word_codes(data) == codes).all()
+    assert len({bytes(c) for c in codes.reshape(-1, repeated_passages.CODE)}) == 4
+
+
 def test_intervals_hold_all_occurrences():
     assert sorted(repeated_passages.intervals(np.array([3, 5, 5, 1]))) == [(1, 0, 4), (3, 0, 3), (5, 1, 3)]
 
