@@ -1,18 +1,20 @@
 """Score texts by a byte-level language model: prediction by partial matching.
 
-The model is a trie of byte contexts. To code a byte it takes the longest
-context it knows; if the byte never followed there, it pays for an escape and
-tries the next shorter context, where the bytes it has just ruled out no longer
-count. A context stops at the start of its word, so a word costs the same
+The model is a trie of byte contexts. The probability of a byte blends what
+followed all of its contexts, from the shortest to the longest. Each context
+leaves a part to the shorter ones, the more the fewer and the more varied the
+bytes it has seen, so that a rare context adds what it knows and costs little
+where it knows nothing. A context stops at the start of its word, so a word costs the same
 wherever it stands in texts of one kind. That makes the work grow with the distinct words: Spark
 counts the words of the corpus, the trie is counted from that table, every
 word is coded once, and the documents add up the costs of their words.
 
-Contexts that make up less than a fixed share of all coded bytes are left to
-the next shorter one. So each length has no more than one over that share,
-and the trie can go to every worker however large the corpus is. In the same
-way the costs of the words that hold a fixed share of all tokens go to every
-worker, and the rare words, which are no hot keys, meet their costs in a join.
+Every context counts, however rare, so the trie grows with the corpus and is
+never in one place. It is cut by the last three bytes of the contexts: whatever
+the cost of a byte depends on has the same ending, but for the contexts of up to
+two bytes, whose number has a bound and which go to every worker. What many words
+need, and the costs of the words that hold a fixed share of all tokens, also go to
+every worker; the rest, which has no hot keys, meets its costs in a join.
 
 A text also adapts to itself: a word it has used before gets likelier with each
 use. The trie's probability then counts as ``OWN`` words seen in advance. Of the
@@ -35,6 +37,10 @@ from deskpulse.plans.storage import staged
 
 #: Bytes of the longest context; with their number they fill 64 bits.
 DEPTH = 7
+#: Bytes of the contexts that every worker has.
+SHORT = 2
+#: Weight of the shorter contexts for each different byte that followed, in bytes seen.
+BLEND = 8.0
 #: How many of a text's words weigh as much as what was learned.
 OWN = 1600.0
 _END = b""  # the token that ends every text; no word is empty
@@ -81,10 +87,10 @@ def repeat_gain(log_expected, times, log=np.log):
 
 
 class Trie:
-    """Counts of bytes after contexts, with the costs of escapes worked out."""
+    """Counts of bytes after contexts."""
 
     def __init__(self, context: np.ndarray, byte: np.ndarray, count: np.ndarray):
-        """A row for each context and byte that followed it; contexts number their bytes as in ``_grams``."""
+        """A row for each context and byte that followed it; contexts are numbered as in ``_contexts``."""
         order = np.lexsort((byte, context))
         context, byte, count = context[order], byte[order], count[order].astype(float)
         self.context, first = np.unique(context, return_index=True)
@@ -92,42 +98,22 @@ class Trie:
         self.kinds = np.diff(np.r_[first, len(context)]).astype(float)
         node = np.repeat(np.arange(len(first)), self.kinds.astype(int))
         self.follower, self.count = node * 256 + byte.astype(np.int64), count
-        # what the next longer context has ruled out: all that ever followed it
-        length = self.context >> np.uint64(56)
-        shorter_bytes = np.where(length >= 2, self.context & ((np.uint64(1) << (np.uint64(8) * (np.maximum(length, 2) - np.uint64(2)))) - np.uint64(1)), 0)
-        shorter = shorter_bytes + ((np.maximum(length, 2) - np.uint64(1)) << np.uint64(56))
-        self.parent = np.where(length >= 2, np.searchsorted(self.context, shorter), -1)
-        at = self._find(self.parent[node] * 256 + byte.astype(np.int64))
-        self.ruled_out = np.bincount(node, np.where(self.parent[node] >= 0, self.count[at], 0), len(first)) if len(first) else self.total
 
     def _find(self, follower: np.ndarray) -> np.ndarray:
         return np.minimum(np.searchsorted(self.follower, follower), max(len(self.follower) - 1, 0))
 
     def log10(self, word: np.ndarray, byte: np.ndarray, context: np.ndarray) -> np.ndarray:
         """The log10 probability of each word and the blank after it, from what ``_contexts`` gives for them."""
-        if not len(self.context):
-            return np.bincount(word, np.full(len(word), -np.log10(256)))
-        cost = np.zeros(len(word))
-        came_from = np.full(len(word), -1)  # the longer context that escaped
-        left = np.arange(len(word))  # not coded yet
-        for k in range(DEPTH, -1, -1):
-            node = np.minimum(np.searchsorted(self.context, context[left, k]), len(self.context) - 1)
-            known = self.context[node] == context[left, k]
-            i, node = left[known], node[known]
-            longer = came_from[i]
-            escaped = longer >= 0
-            total = self.total[node] - np.where(escaped, self.ruled_out[longer], 0)
-            kinds = self.kinds[node] - np.where(escaped, self.kinds[longer], 0)
-            at = self._find(node * 256 + byte[i])
-            hit = self.follower[at] == node * 256 + byte[i]
-            # each byte that followed here gives half a count to the escape
-            part = np.where(hit, self.count[at] - 0.5, kinds / 2)
-            cost[i] += np.log10(np.where(kinds > 0, part / np.maximum(total, 0.5), 1))
-            came_from[i] = node
-            known[known] = hit
-            left = left[~known]
-        cost[left] -= np.log10(256 - self.kinds[came_from[left]])
-        return np.bincount(word, cost)
+        p = np.full(len(word), 1 / 256)
+        for k in range(DEPTH + 1 if len(self.context) else 0):
+            node = np.minimum(np.searchsorted(self.context, context[:, k]), len(self.context) - 1)
+            known = self.context[node] == context[:, k]
+            node = node[known]
+            follower = node * 256 + byte[known]
+            at = self._find(follower)
+            n, shorter = np.where(self.follower[at] == follower, self.count[at], 0), BLEND * self.kinds[node]
+            p[known] = (n + shorter * p[known]) / (self.total[node] + shorter)
+        return np.bincount(word, np.log10(p))
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -163,59 +149,127 @@ def _added(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray,
     return key[new], np.add.reduceat(n, new)
 
 
-def count_tries(words: DataFrame, kinds: int, contexts: int) -> list[Trie]:
-    """A trie for each kind 0, 1, ... over a table ``word, kind, c``.
+def _cut(context: np.ndarray, depth: int) -> np.ndarray:
+    """The numbers of the contexts' last ``depth`` bytes, 0 where they haven't as many."""
+    last = context & np.uint64((1 << 8 * depth) - 1)
+    return np.where(context >> np.uint64(56) > depth, last + np.uint64((depth + 1) << 56), np.uint64(0))
 
-    A context is kept if it holds at least one in ``contexts`` of the kind's
-    coded bytes, with everything that ever followed it, so there are at most
-    ``contexts`` of each length. Such a context has that share in at least one
-    partition of the table too; the first pass finds those, and the second
-    counts what follows them.
+
+def _levels(context: np.ndarray, byte: np.ndarray, n: np.ndarray, depths: range) -> tuple[np.ndarray, np.ndarray]:
+    """What followed the contexts of ``depths`` bytes, and how often (a column for each kind)."""
+    keys, times = [], []
+    for depth in depths:
+        own = _cut(context, depth)
+        keys.append(np.stack([own, byte.astype(np.uint64)], axis=1)[own > 0])
+        times.append(n[own > 0])
+    return _added(keys, times) if sum(map(len, times)) else (keys[0], times[0])
+
+
+def _matrix(table: pa.Table, names: list[str]) -> np.ndarray:
+    return np.stack([table[c].to_numpy() for c in names], axis=1)
+
+
+def byte_costs(words: DataFrame, kinds: int) -> DataFrame:
+    """``context, byte, uses, cost0, cost1, ...`` over a table ``word, kind, c``.
+
+    A row for each byte after the longest context it has in a word, with its
+    log10 probability by the trie of each kind. ``uses`` counts its places in
+    the rows of the table.
     """
-    spark = words.sparkSession
+    counts, costs = [f"n{i}" for i in range(kinds)], [f"cost{i}" for i in range(kinds)]
 
-    def gather(batches: Iterator[pa.RecordBatch], known: list[np.ndarray] | None) -> Iterator[pa.RecordBatch]:
-        keys, times = [[] for _ in range(kinds)], [[] for _ in range(kinds)]
-        coded = [0] * kinds
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            every, of = np.array(batch["word"].to_pylist(), object), batch["kind"].to_numpy()
-            for kind in np.unique(of):
-                mine = np.flatnonzero(of == kind)
-                word, byte, context = _contexts(every[mine].tolist())
-                c = batch["c"].to_numpy()[mine][word]
-                coded[kind] += int(c.sum())
-                for k in range(DEPTH + 1):
-                    there = context[:, k] > 0
-                    if known is not None:
-                        at = np.minimum(np.searchsorted(known[kind], context[:, k]), max(len(known[kind]) - 1, 0))
-                        there &= known[kind][at] == context[:, k] if len(known[kind]) else False
-                    follower = np.zeros_like(byte) if known is None else byte
-                    keys[kind].append(np.stack([context[there, k], follower[there].astype(np.uint64)], axis=1))
-                    times[kind].append(c[there])
-                if sum(map(len, times[kind])) > 4_000_000:
-                    key, n = _added(keys[kind], times[kind])
-                    keys[kind], times[kind] = [key], [n]
-        for kind in range(kinds):
-            if coded[kind]:
-                key, n = _added(keys[kind], times[kind])
-                large = n * contexts >= (coded[kind] if known is None else 0)
-                key, n = key[large], n[large]
-                columns = np.full(len(n), kind, np.int32), key[:, 0].view(np.int64), key[:, 1].astype(np.int32), n
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["kind", "context", "byte", "n"])
-
-    schema, learned = "kind int, context long, byte int, n long", words.filter("c > 0")
-    split = lambda table: [table.filter(pc.equal(table["kind"], k)) for k in range(kinds)]
-    likely = learned.mapInArrow(lambda it: gather(it, None), schema).select("kind", "context").distinct().toArrow()
-    known = spark.sparkContext.broadcast([np.sort(t["context"].to_numpy().view(np.uint64)) for t in split(likely)])
-    counted = learned.mapInArrow(lambda it: gather(it, known.value), schema)
-    tries = []
-    for table in split(counted.groupBy("kind", "context", "byte").agg(F.sum("n").alias("n")).toArrow()):
-        context, byte, n = table["context"].to_numpy().view(np.uint64), table["byte"].to_numpy(), table["n"].to_numpy()
-        _, node = np.unique(context, return_inverse=True)
-        coded = n[context >> np.uint64(56) == 1].sum()
-        kept = (np.bincount(node, n) * contexts >= coded)[node] if len(n) else node
-        tries.append(Trie(context[kept], byte[kept], n[kept]))
-    return tries
+            if batch.num_rows:
+                word, byte, context = _contexts(batch["word"].to_pylist())
+                kind, c = pc.fill_null(batch["kind"], 0).to_numpy()[word], batch["c"].to_numpy()[word]
+                n = np.zeros((len(word), kinds + 1), np.int64)
+                n[:, 0], n[np.arange(len(word)), kind + 1] = 1, c
+                key, n = _added([np.stack([context.max(axis=1), byte.astype(np.uint64)], axis=1)], [n])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key[:, 0].view(np.int64), key[:, 1].astype(np.int32), *n.T)], ["context", "byte", "uses", *counts])
+
+    longs = lambda names: ", ".join(f"{c} long" for c in names)
+    sums = [F.sum(c).alias(c) for c in ("uses", *counts)]
+    found = staged(words.mapInArrow(split, f"context long, byte int, {longs(['uses', *counts])}").groupBy("context", "byte").agg(*sums), "byte_counts")
+    ending = lambda depth: F.when(
+        F.shiftright("context", 56) > depth, F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1)) + F.lit((depth + 1) << 56)
+    ).otherwise(F.col("context"))
+    table = found.groupBy(ending(SHORT).alias("context"), "byte").agg(*sums).toArrow()
+    short = words.sparkSession.sparkContext.broadcast(
+        _levels(table["context"].to_numpy().view(np.uint64), table["byte"].to_numpy(), _matrix(table, counts), range(SHORT + 1))
+    )
+
+    def code(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        """``table`` has all contexts that share their last bytes with one of its own."""
+        context, byte = table["context"].to_numpy().view(np.uint64), table["byte"].to_numpy().astype(np.int64)
+        every = np.stack([_cut(context, depth) for depth in range(DEPTH + 1)], axis=1)
+        key, n = _levels(context, byte, _matrix(table, counts), range(SHORT + 1, DEPTH + 1))
+        needed = np.isin(short.value[0][:, 0], np.unique(every[:, : SHORT + 1]))
+        key, n = np.concatenate([short.value[0][needed], key]), np.concatenate([short.value[1][needed], n])
+        for i, cost in enumerate(costs):
+            there = n[:, i] > 0
+            trie = Trie(key[there, 0], key[there, 1], n[there, i])
+            table = table.append_column(cost, pa.array(trie.log10(np.arange(len(byte)), byte, every)))
+        yield from table.select(["context", "byte", "uses", *costs]).to_batches(max_chunksize=1 << 16)
+
+    def slices(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+        held, size, enough = [], 0, rows
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= enough:
+                table = pa.Table.from_batches(held)
+                cut = int(np.searchsorted(table["ending"].to_numpy(), table["ending"][-1].as_py()))  # the last ending may go on
+                if cut:
+                    yield from code(table.slice(0, cut))
+                held, size = table.slice(cut).to_batches(), size - cut
+                enough = max(rows, 2 * size)
+        if size:
+            yield from code(pa.Table.from_batches(held))
+
+    ordered = found.withColumn("ending", ending(SHORT + 1)).repartition("ending").sortWithinPartitions("ending")
+    doubles = ", ".join(f"{c} double" for c in costs)
+    return staged(ordered.mapInArrow(slices, f"context long, byte int, uses long, {doubles}"), "byte_costs")
+
+
+def word_costs(counts: DataFrame, kinds: int, common_bytes: int = 1 << 17) -> DataFrame:
+    """``word, c, cost0, cost1, ...``: the log10 probability of every word in a table ``word, kind, c`` by each kind's trie."""
+    costs = [f"cost{i}" for i in range(kinds)]
+    doubles = ", ".join(f"{c} double" for c in costs)
+    coded = byte_costs(counts, kinds)
+    uses = coded.agg(F.coalesce(F.sum("uses"), F.lit(1))).first()[0]
+    is_common = F.col("uses") * common_bytes >= uses  # at most common_bytes of them
+    table = coded.filter(is_common).sort("context", "byte").toArrow()
+    contexts, node = np.unique(table["context"].to_numpy().view(np.uint64), return_inverse=True)
+    common = counts.sparkSession.sparkContext.broadcast((contexts, node * 256 + table["byte"].to_numpy(), _matrix(table, costs)))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row of sums for each word, and a row for each of its bytes whose cost isn't at hand."""
+        contexts, followers, values = common.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            word, byte, context = _contexts(batch["word"].to_pylist())
+            longest, known = context.max(axis=1), np.zeros(len(word), bool)
+            if len(contexts):
+                node = np.minimum(np.searchsorted(contexts, longest), len(contexts) - 1)
+                at = np.minimum(np.searchsorted(followers, node * 256 + byte), len(followers) - 1)
+                known = (contexts[node] == longest) & (followers[at] == node * 256 + byte)
+            sums = [np.bincount(word[known], values[at[known], i], batch.num_rows) if known.any() else np.zeros(batch.num_rows) for i in range(kinds)]
+            none = pa.nulls(batch.num_rows, pa.int64()), pa.nulls(batch.num_rows, pa.int32())
+            yield pa.RecordBatch.from_arrays([*batch.columns, *none, *map(pa.array, sums)], names)
+            rare = batch.select(["word_a", "word_b"]).take(pa.array(word[~known]))
+            empty = pa.nulls(len(rare), pa.binary()), pa.nulls(len(rare), pa.int64())
+            own = pa.array(longest[~known].view(np.int64)), pa.array(byte[~known].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*empty, *rare.columns, *own, *[pa.nulls(len(rare), pa.float64())] * kinds], names)
+
+    names = ["word", "c", "word_a", "word_b", "context", "byte", *costs]
+    words = counts.groupBy("word").agg(F.sum("c").alias("c")).select("word", "c", F.xxhash64("word").alias("word_a"), F.xxhash64("word", F.lit(1)).alias("word_b"))
+    parts = staged(words.mapInArrow(add_up, f"word binary, c long, word_a long, word_b long, context long, byte int, {doubles}"), "word_bytes")
+    rare = parts.filter("context is not null").select("word_a", "word_b", "context", "byte").join(coded.filter(~is_common), ["context", "byte"])
+    rest = rare.groupBy("word_a", "word_b").agg(*(F.sum(c).alias(f"rest_{c}") for c in costs))
+    whole = parts.filter("context is null").drop("context", "byte").join(rest, ["word_a", "word_b"], "left")
+    return staged(whole.select("word", "c", *((F.col(c) + F.coalesce(f"rest_{c}", F.lit(0.0))).alias(c) for c in costs)), "word_costs")
 
 
 def score(
@@ -223,7 +277,6 @@ def score(
     learn: Column,
     kind: Column | None = None,
     max_kinds: int = 8,
-    contexts: int = 1 << 16,
     common_words: int = 1 << 17,
 ) -> DataFrame:
     """Score every text by a model that learns from the documents where ``learn`` is true.
@@ -255,26 +308,18 @@ def score(
     for i, row in enumerate(frequent):
         number = F.when(F.col("kind") == row["kind"], i).otherwise(number)
     counts = staged(_word_counts(named.select("text", F.when(F.col("learn"), number).alias("kind"))), "word_counts")
-    words = counts.groupBy("word").agg(F.sum("c").alias("c"))
-    sums = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v")).first()
+    coded = word_costs(counts, len(sizes))
+    sums = coded.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v")).first()
     n, v = sums.n, sums.v
-    tries = spark.sparkContext.broadcast(count_tries(counts, len(sizes), contexts))
     costs = [f"cost{i}" for i in range(len(sizes))]
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                coded = _contexts(batch["word"].to_pylist())
-                yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(t.log10(*coded)) for t in tries.value)], ["word", "c", *costs])
-
     again = [f"again{i}" for i in range(len(sizes))]
     doubles = ", ".join(f"{c} double" for c in costs)
-    coded = staged(words.mapInArrow(code, f"word binary, c long, {doubles}"), "word_costs")
     is_common = F.col("c") * common_words >= max(n, 1)  # at most common_words of them
     table = coded.filter(is_common).toArrow()
     places = {w: i for i, w in enumerate(table["word"].to_pylist())}
     values = np.stack([table[c].to_numpy().astype(float) for c in ("c", *costs)], axis=1)
     common = spark.sparkContext.broadcast((places, np.c_[np.log10((values[:, 0] + 1) / (n + v + 1)), values[:, 1:]]))
+    doubles = ", ".join(f"{c} double" for c in costs)
     schema = f"doc_id long, text_hash long, word binary, times long, rows long, n_tokens long, n_known long, base double, {doubles}, {', '.join(f'{c} double' for c in again)}"
     names = [f.split()[0] for f in schema.split(", ")]
 

@@ -93,10 +93,10 @@ def repeats(docs: list[tuple], length: int = 400) -> list[tuple]:
 
 
 class Ppm:
-    """Prediction by partial matching with sets of symbols that are ruled out."""
+    """Prediction by partial matching that blends all contexts of a byte."""
 
-    def __init__(self, words: dict[bytes, int], depth: int):
-        self.depth, self.follows = depth, defaultdict(Counter)
+    def __init__(self, words: dict[bytes, int], depth: int, blend: float = 8.0):
+        self.depth, self.blend, self.follows = depth, blend, defaultdict(Counter)
         for word, n in words.items():
             for before, byte in self._coded(word):
                 for k in range(min(depth, len(before)) + 1):
@@ -110,17 +110,12 @@ class Ppm:
     def probability(self, word: bytes) -> float:
         p = 1.0
         for before, byte in self._coded(word):
-            ruled_out: set[int] = set()
-            for k in range(min(self.depth, len(before)), -1, -1):
-                left = {b: n for b, n in self.follows.get(before[len(before) - k :], {}).items() if b not in ruled_out}
-                if byte in left:
-                    p *= (left[byte] - 0.5) / sum(left.values())
-                    break
-                if left:
-                    p *= len(left) / 2 / sum(left.values())
-                ruled_out |= left.keys()
-            else:
-                p /= 256 - len(ruled_out)
+            q = 1 / 256
+            for k in range(min(self.depth, len(before)) + 1):
+                if seen := self.follows.get(before[len(before) - k :]):
+                    rest = self.blend * len(seen) / (seen.total() + self.blend * len(seen))
+                    q = (1 - rest) * seen[byte] / seen.total() + rest * q
+            p *= q
         return p
 
 

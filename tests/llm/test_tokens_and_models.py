@@ -155,6 +155,33 @@ def test_trie_matches_plain_prediction():
     assert sum(10 ** trie.log10(*language_score._contexts([bytes([i]) for i in range(256) if i != 32] + [b""]))) <= 1
 
 
+def test_rare_contexts_are_learned_in_a_large_corpus(spark):
+    """Words made up for the test: one seen once beside 100,000 of others, and some never seen."""
+    chance = np.random.default_rng(4)
+    words = ["".join(chance.choice(list("abcdefgh"), n)) for n in chance.integers(1, 12, 400)]
+    texts = [" ".join(chance.choice(words, 1000)) for _ in range(100)] + ["quixotry"]
+    learned = Counter(w.encode() for t in texts for w in t.split()) | {b"": len(texts)}
+    asked = ["quixotry", "quixotic", "abcquix", words[0], "zz"]
+    rows = [(i, t, i < len(texts)) for i, t in enumerate([*texts, *asked])]
+    scores = language_score.score(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn"))
+    found = {r.doc_id - len(texts): r.score for r in scores.filter(F.col("doc_id") >= len(texts)).collect()}
+    slow = plain.Ppm(learned, language_score.DEPTH)
+    want = [math.log10(slow.probability(w.encode()) * slow.probability(b"")) for w in asked]
+    assert [found[i] for i in range(len(asked))] == pytest.approx(want, abs=1e-3)
+
+
+@pytest.mark.parametrize("common_bytes", [0, 50, 1 << 17])
+def test_word_costs_match_plain_prediction(spark, common_bytes):
+    """Two kinds of words made up for the test, and words of neither."""
+    kinds = [Counter("the then there this that hat that's a an anthem".split()), Counter("der die das dann den denn bananabanana".split())]
+    rows = [(w.encode(), i, n) for i, words in enumerate(kinds) for w, n in words.items()] + [(w, None, 0) for w in (b"thesis", b"zebra", b"a", b"")]
+    found = language_score.word_costs(spark.createDataFrame(rows, "word binary, kind int, c long"), 2, common_bytes).collect()
+    assert {bytes(r.word): r.c for r in found} == {w: sum(words[w.decode()] for words in kinds) for w, _, _ in rows}
+    for i, words in enumerate(kinds):
+        slow = plain.Ppm({w.encode(): n for w, n in words.items()}, language_score.DEPTH)
+        assert [r[f"cost{i}"] for r in found] == pytest.approx([math.log10(slow.probability(bytes(r.word))) for r in found])
+
+
 def test_repeated_words_gain_what_the_sum_says():
     for expected, times in ((1e-7, 3), (0.4, 1), (55.0, 4000)):
         want = sum(math.log10(1 + j / expected) for j in range(1, times))
