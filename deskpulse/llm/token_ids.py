@@ -68,3 +68,13 @@ def encode(text: str | None, path: str) -> np.ndarray:
     if _has_long_run(text):
         return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
     return fast.encode_to_numpy(text, allowed_special="all")
+
+
+def vocabulary_size(path: str) -> int:
+    """The first id after those of the vocabulary and its special tokens."""
+    return _encoders(path)[0].n_vocab
+
+
+def decode(ids: np.ndarray, path: str) -> str:
+    """The text of ``ids``, which have to hold whole characters."""
+    return _encoders(path)[0].decode_bytes(ids.tolist()).decode()
