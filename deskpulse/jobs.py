@@ -1,9 +1,11 @@
 """Ready-to-run jobs: each takes a Spark session and the folder holding the
-helpdesk tables (``<folder>/<table>.parquet``) and returns a DataFrame.
+helpdesk tables (``<folder>/<table>.parquet``) and returns a DataFrame. In
+place of the folder, a :class:`~deskpulse.sources.readers.Database` reads the
+live helpdesk.
 
 Jobs that write (reports, quarantines, cleaned tables) write under the
 session's shared folder (see ``deskpulse.plans.storage``) and return what
-they wrote, read back.
+they wrote, read back. Reports go to one lasting table for each source.
 """
 
 from __future__ import annotations
@@ -27,30 +29,37 @@ from deskpulse.operators import steps as S
 from deskpulse.operators import tickets as T
 from deskpulse.plans import report as R
 from deskpulse.plans import runs
-from deskpulse.plans.storage import run_folder
+from deskpulse.plans.storage import lasting_folder, run_folder
 from deskpulse.sources import readers
 
 DEFAULT_AS_OF = dt.date(2024, 1, 17)
 
 
 class Tables:
-    """Readers for the tables of one folder, each with its declared schema."""
+    """Readers for the tables of one folder or database, each with its declared schema."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | readers.Database):
         self.spark = spark
-        self.folder = folder
+        self.database = folder if isinstance(folder, readers.Database) else None
+        self.folder = folder.folder if isinstance(folder, readers.Database) else folder
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
     def tickets(self, period: P.Period | None = None) -> DataFrame:
         between = None if period is None else (period.start, period.end)
+        if self.database:
+            return readers.read_tickets_jdbc(self.spark, self.database, between)
         return readers.read_tickets(self.spark, self.path("tickets"), modified_between=between)
 
     def users(self) -> DataFrame:
+        if self.database:
+            return readers.read_users_jdbc(self.spark, self.database)
         return readers.read_users(self.spark, self.path("users"))
 
     def user_emails(self) -> DataFrame:
+        if self.database:
+            return readers.read_user_emails_jdbc(self.spark, self.database)
         return readers.read_user_emails(self.spark, self.path("user_emails"))
 
     def roster(self) -> DataFrame:
@@ -59,6 +68,10 @@ class Tables:
     def report_requests(self) -> DataFrame:
         return readers.read_report_requests(self.spark, self.path("report_requests"))
 
+    def lasting_path(self, name: str) -> str:
+        """Where the table ``name`` made from this source is kept from run to run."""
+        return lasting_folder(self.spark, name, self.database.url if self.database else self.folder)
+
     def ranking_inputs(self, period: P.Period | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """Tickets (narrowed to ``period`` at the scan), users, addresses and
         the roster reduced to distinct addresses."""
@@ -90,6 +103,17 @@ def load_roster(spark: SparkSession, folder: str) -> DataFrame:
     return readers.load_roster(Tables(spark, folder).roster())
 
 
+def tickets_by_week(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Lay out the ticket export by week of last change and return that table.
+
+    Put it in the place of ``tickets.parquet``, and every job for one period
+    reads the weeks of that period only.
+    """
+    target = path or os.path.join(run_folder(spark, "tickets_by_week"), "tickets.parquet")
+    readers.write_tickets_by_week(Tables(spark, folder).tickets(), target)
+    return readers.read_tickets(spark, target)
+
+
 # ---------------------------------------------------------------------------
 # Rankings
 # ---------------------------------------------------------------------------
@@ -330,10 +354,8 @@ def report_document(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_A
 
 
 def write_report(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
-    """Write the week's report to the report table; return the table as written."""
-    target = path or os.path.join(run_folder(spark, "reports"), "report")
-    R.write_reports(report_document(spark, folder, as_of), target)
-    return R.read_reports(spark, target)
+    """Write the week's report to the report table; return it as written."""
+    return report_week(spark, folder, as_of, path)
 
 
 # ---------------------------------------------------------------------------
@@ -347,9 +369,8 @@ def report_rows(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF
 
 
 def _report(spark, folder, kind, as_of, path):
-    P.check_kind(kind)
-    target = path or os.path.join(run_folder(spark, "reports"), "report")
-    return R.run_report(kind, as_of, *Tables(spark, folder).ranking_inputs(P.resolve_period(kind, as_of)), target)
+    period, tables = P.resolve_period(kind, as_of), Tables(spark, folder)
+    return R.run_report(kind, as_of, *tables.ranking_inputs(period), path or tables.lasting_path("reports"))
 
 
 def report_week(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
@@ -374,8 +395,8 @@ def request_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_requests_run(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Run every requested report; quarantine requests that cannot run."""
-    base = path or run_folder(spark, "requests")
     tables = Tables(spark, folder)
+    base = path or tables.lasting_path("requests")
     return runs.run_requests(
         tables.report_requests(),
         *tables.ranking_inputs(),
@@ -386,8 +407,8 @@ def report_requests_run(spark: SparkSession, folder: str, path: str | None = Non
 
 def report_backfill(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the report of every period in the history; resumable."""
-    target = path or os.path.join(run_folder(spark, "backfill"), "report")
-    return runs.backfill_reports(*Tables(spark, folder).ranking_inputs(), target)
+    tables = Tables(spark, folder)
+    return runs.backfill_reports(*tables.ranking_inputs(), path or tables.lasting_path("backfill"))
 
 
 # ---------------------------------------------------------------------------

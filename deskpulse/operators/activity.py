@@ -239,32 +239,29 @@ ACTIVITY_COLUMNS = (
 
 
 def ticket_activity(
-    tickets: DataFrame, users: DataFrame, user_emails: DataFrame, roster: DataFrame, period: P.Period
+    tickets: DataFrame, users: DataFrame, user_emails: DataFrame, roster: DataFrame, period: P.Period, slices: int = 32
 ) -> DataFrame:
     """One row per ticket changed in the period and per roster address row of
     its last updater, with the creator's names and the updater's counters.
 
-    The counters come from a per-account aggregate joined back by account id
-    rather than from a window over each account's rows, so a very busy
-    account is never gathered into one task.
+    The counters come from a per-account aggregate rather than from a window
+    over each account's rows. Joined to the account's address rows first, they
+    reach the tickets in a single join. That small side is repeated ``slices``
+    times, so the tickets of one very busy account spread over as many tasks.
     """
     in_period = tickets_in_period(tickets, period)
-    address_rows = roster_address_rows(users, user_emails, roster)
     accounts = roster_accounts(users, user_emails, roster)
-    copies = accounts.groupBy("user_id").agg(F.max("copies").alias("copies"))
-    per_user = updater_counters(in_period).join(copies, "user_id").select(
-        "user_id", *[(F.col(c) * F.col("copies")).alias(c) for c in COUNTERS]
+    every_row = F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int")))
+    technicians = weighted_counters(updater_counters(in_period), accounts).select("*", every_row.alias("_row")).select(
+        "user_id", "email", "first_name", "last_name", *COUNTERS, F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
     )
     creators = users.select(
         F.col("user_id").alias("creator_id"),
         F.col("first_name").alias("creator_first_name"),
         F.col("last_name").alias("creator_last_name"),
     )
-    detail = (
-        in_period.join(address_rows, in_period["last_updater_id"] == address_rows["user_id"])
-        .join(per_user, "user_id")
-        .join(creators, "creator_id", "left")
-    )
+    credited = in_period.withColumns({"user_id": F.col("last_updater_id"), "slice": F.pmod(F.hash("ticket_id"), F.lit(slices))})
+    detail = credited.join(technicians, ["user_id", "slice"]).join(creators, "creator_id", "left")
     return detail.select(
         *[
             F.col(c)

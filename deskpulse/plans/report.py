@@ -111,7 +111,7 @@ def row_html() -> Column:
     return F.concat(
         F.lit("<tr class='"),
         F.col("tier"),
-        F.lit("'><td class='rank'>"),
+        F.lit("'><td>"),
         F.col("position").cast("string"),
         F.lit(". Position</td>"),
         cell(F.concat(L.html_escape(F.coalesce(F.col("first_name"), F.lit(""))), F.lit(" "), F.col("badge"))),

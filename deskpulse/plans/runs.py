@@ -83,6 +83,10 @@ def run_requests(
     )
     valid = resolved.where(F.col("valid"))
     wanted = valid.select("period", "period_start", "period_end", "label", "caption").distinct()
+    # every ticket is copied for each kind of period, so first drop those outside all of them
+    asked = valid.agg(F.min("period_start").alias("start"), F.max("period_end").alias("end")).first()
+    if asked.start is not None:
+        tickets = tickets.where(F.col("modified_at").between(*(F.lit(t).cast("timestamp_ntz") for t in asked)))
     assigned = tickets_by_period(tickets).join(wanted.select("period", "period_start"), ["period", "period_start"], "left_semi")
     ranked = rank_summary(period_summary(assigned, users, user_emails, roster))
     write_reports(report_documents(ranked, wanted), report_path)
@@ -106,7 +110,7 @@ def backfill_reports(
         # Cut the plan off the table it is about to write into.
         done = done.checkpoint()
         periods = periods.join(done, ["period", "period_start"], "left_anti")
-    pending_assigned = assigned.join(periods.select("period", "period_start"), ["period", "period_start"], "left_semi")
-    ranked = rank_summary(period_summary(pending_assigned, users, user_emails, roster))
+        assigned = assigned.join(periods.select("period", "period_start"), ["period", "period_start"], "left_semi")
+    ranked = rank_summary(period_summary(assigned, users, user_emails, roster))
     write_reports(report_documents(ranked, periods), report_path)
     return read_reports(spark, report_path)

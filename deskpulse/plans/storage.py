@@ -9,7 +9,9 @@ folder would be lost with its executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,6 +40,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def lasting_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the shared root that holds table ``name`` made from ``source``, in every run."""
+    of = f"{os.path.basename(source.rstrip('/'))[:40]}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+    return os.path.join(shared_root(spark), "deskpulse", "lasting", name, re.sub(r"[^\w.-]", "_", of))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared folder and read back.
 

@@ -1,6 +1,7 @@
 """Readers for the helpdesk tables, with declared schemas."""
 
 from deskpulse.sources.readers import (
+    Database,
     load_roster,
     read_report_requests,
     read_roster,
@@ -11,6 +12,7 @@ from deskpulse.sources.readers import (
     read_tickets_jdbc,
     read_user_emails_jdbc,
     read_users_jdbc,
+    write_tickets_by_week,
 )
 from deskpulse.sources.schemas import (
     REPORT_REQUESTS,
@@ -21,6 +23,7 @@ from deskpulse.sources.schemas import (
 )
 
 __all__ = [
+    "Database",
     "TICKETS",
     "USERS",
     "USER_EMAILS",
@@ -36,4 +39,5 @@ __all__ = [
     "read_tickets_jdbc",
     "read_users_jdbc",
     "read_user_emails_jdbc",
+    "write_tickets_by_week",
 ]

@@ -1,17 +1,24 @@
 """Readers that give every helpdesk table its declared schema.
 
-Each reader checks the stored schema before any data is read: a declared
-column that is missing, or stored with a type that cannot be read as the
-declared one, raises ``ValueError`` at plan time instead of turning into a
-column of nulls. The data itself is then read with the declared schema, so
-nothing depends on inference, and only declared columns are scanned.
+Tables are read with their declared schema, never an inferred one. Before any
+data is read, each file's own schema is checked: a declared column that is
+missing in one file, or stored with a type that cannot be read as the declared
+one, raises ``ValueError`` instead of turning into nulls for that file's rows.
+
+A ticket table laid out by week (see :func:`write_tickets_by_week`) is read one
+period at a time: only the folders of the period's weeks are opened.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -54,18 +61,45 @@ def check_schema(stored: StructType, declared: StructType, what: str) -> None:
         raise ValueError(f"{what}: " + "; ".join(wrong))
 
 
+def _footer_schema(spark: SparkSession, file: str) -> str:
+    """The schema in the footer of one Parquet file, as text."""
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
+
+
+def check_files(spark: SparkSession, files: list[str], declared: StructType, fmt: str = "parquet") -> None:
+    """Check the schema that each of ``files`` has by itself.
+
+    Of Parquet files only the footers are read, many at a time, and files with
+    equal footer schemas are checked once.
+    """
+    if fmt == "parquet":
+        with ThreadPoolExecutor(16) as pool:
+            files = list(dict(zip(pool.map(lambda file: _footer_schema(spark, file), files), files)).values())
+    for file in files:
+        check_schema(spark.read.format(fmt).load(file).schema, declared, file)
+
+
 def read_table(
-    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    fmt: str = "parquet",
+    wanted: Callable[[str], bool] = lambda file: True,
 ) -> DataFrame:
     """Read ``path`` as ``schema``: exactly the declared columns and types.
 
-    The stored schema is checked first; the declared columns are then
-    selected from the same listing of files and cast to their declared
-    types, which only ever widens integers.
+    The files whose path is ``wanted`` are checked first. Columns that come
+    from folder names follow the declared ones.
     """
-    stored = spark.read.format(fmt).load(path)
-    check_schema(stored.schema, schema, path)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    table = spark.read.format(fmt).schema(schema).load(path)
+    check_files(spark, [unquote(f) for f in table.inputFiles() if wanted(f)], schema, fmt)
+    return table
 
 
 def _as_timestamp(value: dt.datetime | dt.date) -> dt.datetime:
@@ -74,6 +108,20 @@ def _as_timestamp(value: dt.datetime | dt.date) -> dt.datetime:
     return dt.datetime.combine(value, dt.time())
 
 
+#: The folder column of a ticket table laid out by week: the Monday of the week of ``modified_at``.
+WEEK = "modified_week"
+
+
+def write_tickets_by_week(tickets: DataFrame, path: str) -> None:
+    """Write the ticket table with a folder for each week of last change.
+
+    Weeks with very many tickets get several files, weeks with few share tasks.
+    Tickets without a last change lie in a folder of their own.
+    """
+    by_week = tickets.select(*schemas.TICKETS.fieldNames(), F.trunc(F.to_date("modified_at"), "week").alias(WEEK))
+    by_week.hint("rebalance", WEEK).write.partitionBy(WEEK).parquet(path)
+
+
 def read_tickets(
     spark: SparkSession,
     path: str,
@@ -83,17 +131,32 @@ def read_tickets(
     """Read the ticket table: eight columns, timestamps cut to whole seconds.
 
     ``modified_between`` (inclusive whole-second bounds) keeps only tickets
-    last changed in that range. It is applied to the stored column before
-    the fraction is cut, as ``start <= modified_at < end + 1 s``, which is
-    the same set of tickets and lets the scan skip row groups and files.
+    last changed in that range. In a table laid out by week, only its weeks
+    are read and checked. Parquet has no usable statistics for this type of
+    timestamp, so of any other table every row is read and then filtered.
     """
-    df = read_table(spark, path, schemas.TICKETS, fmt)
-    if modified_between is not None:
+    if modified_between is None:
+        df = read_table(spark, path, schemas.TICKETS, fmt)
+    else:
         start, end = (_as_timestamp(v) for v in modified_between)
+        first, last = (t.date() - dt.timedelta(days=t.weekday()) for t in (start, end))
+
+        def wanted(file: str) -> bool:
+            week = re.search(rf"/{WEEK}=([^/]*)/", file)
+            return not week or first.isoformat() <= week[1] <= last.isoformat()
+
+        df = read_table(spark, path, schemas.TICKETS, fmt, wanted)
+        # the stored time has its fraction still: start <= modified_at < end + 1 s
         df = df.where(
             (F.col("modified_at") >= F.lit(start).cast("timestamp_ntz"))
             & (F.col("modified_at") < F.lit(end + dt.timedelta(seconds=1)).cast("timestamp_ntz"))
         )
+        if WEEK in df.columns:
+            df = df.where(F.col(WEEK).between(F.lit(first), F.lit(last)))
+    return _whole_second_tickets(df)
+
+
+def _whole_second_tickets(df: DataFrame) -> DataFrame:
     return df.select(
         *[
             whole_seconds(F.col(f.name)).alias(f.name)
@@ -152,87 +215,63 @@ USER_SOURCE_COLUMNS = {"user_id": "id", "first_name": "firstname", "last_name":
 USER_EMAIL_SOURCE_COLUMNS = {"user_id": "users_id", "email": "email"}
 
 
-def _read_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    columns: dict[str, str],
-    schema: StructType,
-    properties: dict[str, str],
-    id_column: str,
-    bounds: tuple[int, int] | None,
-    num_partitions: int,
-) -> DataFrame:
-    select = ", ".join(f"{src} AS {ours}" for ours, src in columns.items())
-    query = f"(SELECT {select} FROM {table}) src"
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", query)
-    for key, value in properties.items():
-        reader = reader.option(key, value)
-    if bounds is not None and num_partitions > 1:
-        reader = (
-            reader.option("partitionColumn", id_column)
-            .option("lowerBound", str(bounds[0]))
-            .option("upperBound", str(bounds[1]))
-            .option("numPartitions", str(num_partitions))
-        )
-    df = reader.load()
+@dataclass(frozen=True)
+class Database:
+    """The live helpdesk database as the source of a job, in place of a folder.
+
+    ``properties`` are the JDBC options, such as user, password and driver.
+    ``folder`` holds what the database doesn't have: the roster and the table
+    of requested reports. With ``id_bounds``, tickets, accounts and addresses
+    are each read in ``partitions`` ranges of ids at a time.
+    """
+
+    url: str
+    folder: str
+    properties: dict[str, str] = field(default_factory=dict, hash=False)
+    tickets: str = "glpi_tickets"
+    users: str = "glpi_users"
+    user_emails: str = "glpi_useremails"
+    id_bounds: tuple[int, int] | None = None
+    partitions: int = 1
+
+
+def source_query(table: str, columns: dict[str, str], modified_between: tuple[dt.datetime, dt.datetime] | None = None) -> str:
+    """The query that the database runs: our column names, and tickets of one period only."""
+    query = f"SELECT {', '.join(f'{theirs} AS {ours}' for ours, theirs in columns.items())} FROM {table}"
+    if modified_between is not None:
+        start, end = (_as_timestamp(v).replace(microsecond=0) for v in modified_between)
+        changed, after = columns["modified_at"], end + dt.timedelta(seconds=1)
+        query += f" WHERE {changed} >= TIMESTAMP '{start}' AND {changed} < TIMESTAMP '{after}'"
+    return query
+
+
+def _read_jdbc(source: Database, spark: SparkSession, query: str, schema: StructType, id_column: str) -> DataFrame:
+    options = {"url": source.url, "dbtable": f"({query}) src", "preferTimestampNTZ": "true", **source.properties}
+    if source.id_bounds is not None and source.partitions > 1:
+        low, high = source.id_bounds
+        options |= {"partitionColumn": id_column, "lowerBound": str(low), "upperBound": str(high), "numPartitions": str(source.partitions)}
+    df = spark.read.format("jdbc").options(**options).load()
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_tickets_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    properties: dict[str, str],
-    bounds: tuple[int, int] | None = None,
-    num_partitions: int = 1,
+    spark: SparkSession, source: Database, modified_between: tuple[dt.datetime, dt.datetime] | None = None
 ) -> DataFrame:
-    """Read tickets straight from the helpdesk database over JDBC.
+    """Read tickets straight from the helpdesk database, of one period if given.
 
-    With ``bounds`` on the ticket id, the read is split into
-    ``num_partitions`` range queries that run in parallel; filters on the
-    result (such as a period on ``modified_at``) are sent to the database.
+    The period stands in the database's own query, on its unchanged column,
+    so an index there can serve it.
     """
-    df = _read_jdbc(
-        spark, url, table, TICKET_SOURCE_COLUMNS, schemas.TICKETS, properties,
-        "ticket_id", bounds, num_partitions,
-    )
-    return df.select(
-        *[
-            whole_seconds(F.col(f.name)).alias(f.name)
-            if f.name in schemas.TIMESTAMP_COLUMNS
-            else F.col(f.name)
-            for f in schemas.TICKETS.fields
-        ]
-    )
+    query = source_query(source.tickets, TICKET_SOURCE_COLUMNS, modified_between)
+    return _whole_second_tickets(_read_jdbc(source, spark, query, schemas.TICKETS, "ticket_id"))
 
 
-def read_users_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    properties: dict[str, str],
-    bounds: tuple[int, int] | None = None,
-    num_partitions: int = 1,
-) -> DataFrame:
-    """Read accounts from the helpdesk database over JDBC."""
-    return _read_jdbc(
-        spark, url, table, USER_SOURCE_COLUMNS, schemas.USERS, properties,
-        "user_id", bounds, num_partitions,
-    )
+def read_users_jdbc(spark: SparkSession, source: Database) -> DataFrame:
+    """Read accounts from the helpdesk database."""
+    return _read_jdbc(source, spark, source_query(source.users, USER_SOURCE_COLUMNS), schemas.USERS, "user_id")
 
 
-def read_user_emails_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    properties: dict[str, str],
-    bounds: tuple[int, int] | None = None,
-    num_partitions: int = 1,
-) -> DataFrame:
-    """Read stored addresses from the helpdesk database over JDBC, every
-    row kept; with ``bounds`` the read is split on the account id."""
-    return _read_jdbc(
-        spark, url, table, USER_EMAIL_SOURCE_COLUMNS, schemas.USER_EMAILS, properties,
-        "user_id", bounds, num_partitions,
-    )
+def read_user_emails_jdbc(spark: SparkSession, source: Database) -> DataFrame:
+    """Read stored addresses from the helpdesk database, every row kept."""
+    query = source_query(source.user_emails, USER_EMAIL_SOURCE_COLUMNS)
+    return _read_jdbc(source, spark, query, schemas.USER_EMAILS, "user_id")

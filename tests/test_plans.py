@@ -11,7 +11,7 @@ from deskpulse import jobs
 
 WRITERS = {
     "report_week", "report_month", "report_year", "report_requests_run", "report_backfill", "write_report",
-    "address_cleanup", "ticket_quality_check", "solve_time_model", "technician_profile_clusters",
+    "address_cleanup", "ticket_quality_check", "tickets_by_week", "solve_time_model", "technician_profile_clusters",
 }
 NAMES = sorted(
     n for n, f in inspect.getmembers(jobs, inspect.isfunction)

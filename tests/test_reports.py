@@ -30,7 +30,7 @@ def _inputs(edge):
 def test_report_rows_render_cells(edge):
     board = LB.leaderboard_for("week", E.AS_OF, *_inputs(edge))
     rows = {r.email: r.row_html for r in R.report_rows(board).collect()}
-    assert rows["ben@example.org"].startswith("<tr class='gold'><td class='rank'>1. Position</td><td>Ben 🥇</td>")
+    assert rows["ben@example.org"].startswith("<tr class='gold'><td>1. Position</td><td>Ben 🥇</td>")
     assert "<td>Cem </td>" in rows["cem.b@example.org"]
     assert "<td>10.5</td></tr>" in rows["ben@example.org"]
     assert "<td>7</td></tr>" in rows["cem.a@example.org"]
@@ -59,7 +59,7 @@ def test_document_holds_rows_in_order_and_subject(spark, edge):
     d = doc[0]
     assert d.subject == "Monat Ticket-Zusammenfassung für 01.2024 - Mitarbeiter Überblick"
     assert d.period == "month" and d.period_start == dt.datetime(2024, 1, 1)
-    positions = [int(m) for m in re.findall(r"<td class='rank'>(\d+)\. Position", d.body_html)]
+    positions = [int(m) for m in re.findall(r"<td>(\d+)\. Position", d.body_html)]
     assert positions == [1, 2, 3, 4, 5, 6]
     assert "Monat 01.2024" in d.body_html
     assert "Punkte = 1.5 × Neu angelegt + 2.5 × Betreut" in d.body_html
