@@ -4,7 +4,8 @@ Each block of vectors is projected on a number of random lines, and the values
 on each line are sorted. A query looks at a window around its own value on
 every line. The windows grow together, step by step, and a vector that falls
 into the windows of enough lines is verified with its true inner product. The
-windows stop growing when a fixed share of the block has been verified.
+windows stop growing when a fixed share of the block is to be verified. Each
+search starts a little before the windows at which the last one ended.
 
 Largest inner products become nearest neighbours by one more dimension that
 brings all vectors of a block to the same length.
@@ -38,6 +39,7 @@ class SortedLines:
         self._order = np.argsort(values, axis=1)
         self._values = np.take_along_axis(values, self._order, axis=1)
         self._length = np.sqrt(squares.max())
+        self._begin = 0
 
     def candidates(self, query: np.ndarray, wanted: int, agree: float = AGREE) -> np.ndarray:
         """Places of the vectors that share enough windows with ``query`` once ``wanted`` of them do."""
@@ -47,19 +49,25 @@ class SortedLines:
         centre = np.r_[query * (self._length / np.linalg.norm(query)), 0] @ self._lines
         reach = self._length * np.r_[-WIDTHS[::-1], WIDTHS]
         ends = np.array([np.searchsorted(v, c + reach) for v, c in zip(self._values, centre)])
-        hits = np.zeros(n, np.int64)
         middle = len(WIDTHS)
-        low = high = ends[:, middle - 1].tolist()
-        for step in range(len(WIDTHS)):
-            # only what the windows have gained: a vector counts once on each line
-            a, b = ends[:, middle - 1 - step].tolist(), ends[:, middle + step].tolist()
-            gained = [o[i:j] for o, i, j in zip(self._order, a, low)] + [o[i:j] for o, i, j in zip(self._order, high, b)]
-            hits += np.bincount(np.concatenate(gained), minlength=n)
-            low, high = a, b
-            found = np.flatnonzero(hits >= agree * lines)
-            if len(found) >= wanted:
+        for begin in (self._begin, 0):
+            hits = np.zeros(n, np.int64)
+            low = high = ends[:, middle].tolist()
+            for step in range(begin, len(WIDTHS)):
+                # only what the windows have gained: a vector counts once on each line
+                a, b = ends[:, middle - 1 - step].tolist(), ends[:, middle + step].tolist()
+                gained = [o[i:j] for o, i, j in zip(self._order, a, low)] + [o[i:j] for o, i, j in zip(self._order, high, b)]
+                hits += np.bincount(np.concatenate(gained), minlength=n)
+                low, high = a, b
+                found = np.flatnonzero(hits >= agree * lines)
+                if len(found) >= wanted:
+                    break
+            else:
+                return np.arange(n)  # far from everything: the whole block
+            if step > begin or not begin:
+                self._begin = max(step - 2, 0)
                 return found
-        return np.arange(n)  # far from everything: the whole block
+            # enough at once: smaller windows may do
 
 
 def usable(vector: Column) -> Column:
@@ -80,11 +88,11 @@ def nearest(
 
     ``vectors`` has ``vec_id`` and ``embedding``; the rows where ``is_query``
     holds are the queries, and every other row than the query's own id is a
-    candidate. Beside ``8 k`` vectors, ``share`` of every block is verified,
+    candidate. Beside ``16 k`` vectors, ``share`` of every block is verified,
     which is what recall depends on. Returns ``query_id, rank, vec_id, score``;
     ties go to the smaller ``vec_id``. Vectors without a direction and rows
-    without an id take no part, vectors of different sizes don't meet, and
-    repeated ids count once.
+    without an id take no part, vectors of different sizes don't meet, and of
+    rows that repeat an id, the one with the smallest vector counts.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("asks"))
     rows = rows.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).withColumn("size", F.size("embedding"))
@@ -95,17 +103,21 @@ def nearest(
     base = rows.select("size", "vec_id", "embedding", part(blocks).alias("block"), every(parts).alias("part"))
     queries = rows.filter("asks").select("size", "vec_id", "embedding", every(blocks).alias("block"), part(parts).alias("part"))
 
+    def once(rows: pd.DataFrame) -> pd.DataFrame:
+        if not rows["vec_id"].is_unique:
+            rows = rows.iloc[sorted(range(len(rows)), key=lambda i: tuple(rows["embedding"].iat[i]))].drop_duplicates("vec_id")
+        return rows.sort_values("vec_id")
+
     def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(own) and len(asked):
-            own = own.drop_duplicates("vec_id").sort_values("vec_id")
-            asked = asked.drop_duplicates("vec_id")
+            own, asked = once(own), once(asked)
             ids, lines = own["vec_id"].to_numpy(), SortedLines(np.stack(own["embedding"]))
-            wanted = int(share * len(ids)) + 8 * k + 1
+            wanted = int(share * len(ids)) + 16 * k + 1
             for name, query in zip(asked["vec_id"], asked["embedding"]):
                 at = lines.candidates(query, wanted)
                 at = at[ids[at] != name]
-                scores = lines.vectors[at] @ query
+                scores = lines.vectors.take(at, axis=0) @ query
                 best = np.lexsort((ids[at], -scores))[:k]
                 found.append(pd.DataFrame({"query_id": name, "vec_id": ids[at][best], "score": scores[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})

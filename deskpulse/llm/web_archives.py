@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from deskpulse.llm.byte_files import read_bytes, write_bytes
 from deskpulse.plans.storage import run_folder
 
+#: Most records of a file. It is read back whole, which Spark can do with up to 2 GB.
+FILE_RECORDS = 10_000
 _CHUNK = 1 << 16
 _END = b"\r\n\r\n"
 
@@ -33,13 +35,19 @@ def _member(data: bytes) -> bytes:
 _GAP = _member(b"")
 
 
-def page_records(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
+#: What a revisit record has in common with the one it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+def page_records(pages: DataFrame, min_bytes: int = 100, slices: int = 16) -> DataFrame:
     """A WARC record for each page: ``record``, without the blank lines that end it.
 
     Of the pages with an equal payload of ``min_bytes`` or more, the one with
     the smallest ``page_id`` holds the payload and the others refer to it;
     rows that repeat that id hold it too. A null page is empty. A page
-    without id never holds what one with an id can hold.
+    without id never holds what one with an id can hold. Every record bears
+    the time of this run. Equal pages are found by their digests; the copies of
+    a very common page then meet its digest in ``slices`` tasks.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     given = pages.select(
@@ -50,19 +58,23 @@ def page_records(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     )
     size = F.octet_length("payload")
     firsts = given.filter(size >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1")
-    known = given.join(firsts, "digest", "left")
+    firsts = firsts.select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    known = given.withColumn("slice", F.pmod(F.xxhash64("page_id", "url"), F.lit(slices)).cast("int")).join(firsts, ["digest", "slice"], "left")
     again = F.coalesce(~F.col("first").eqNullSafe(F.col("page_id")), F.lit(False)) & F.col("first").isNotNull()
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"), line("Content-Length", size.cast("string")), F.lit("\r\n"))
     block = F.concat(http, F.when(again, "").otherwise(F.col("payload").cast("string")))
     urn = lambda of: F.concat(F.lit("<urn:page:"), F.coalesce(of.cast("string"), F.lit("")), F.lit(">"))
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(again, "revisit").otherwise("response")),
         line("WARC-Record-ID", urn(F.col("page_id"))),
+        line("WARC-Date", now),
         line("WARC-Target-URI", F.col("url")),
+        line("Content-Type", F.lit("application/http;msgtype=response")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
-        F.when(again, line("WARC-Refers-To", urn(F.col("first")))).otherwise(""),
+        F.when(again, F.concat(line("WARC-Refers-To", urn(F.col("first"))), line("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
         line("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"),
         block,
@@ -70,9 +82,9 @@ def page_records(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     return known.select(record.alias("record"))
 
 
-def write_archives(records: DataFrame, path: str) -> None:
-    """Write ``record`` as WARC files, each one gzip stream."""
-    write_bytes(records, "record", path, _END, compression="gzip")
+def write_archives(records: DataFrame, path: str, file_records: int = FILE_RECORDS) -> None:
+    """Write ``record`` as WARC files of up to ``file_records`` records, each one gzip stream."""
+    write_bytes(records, "record", path, _END, compression="gzip", maxRecordsPerFile=file_records)
 
 
 def _inflated(content: bytes) -> Iterator[bytes]:
@@ -155,40 +167,45 @@ def normalise(spark: SparkSession, archives: str, path: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["file", "record_id", "offset", "length"])
 
-    write_bytes(read_bytes(spark, archives).select("content").mapInArrow(rewrite, "member binary"), "member", f"{path}/records", _GAP)
+    members = read_bytes(spark, archives).select("content").mapInArrow(rewrite, "member binary")
+    write_bytes(members, "member", f"{path}/records", _GAP, maxRecordsPerFile=FILE_RECORDS)
     index = read_bytes(spark, f"{path}/records").mapInArrow(place, "file string, record_id string, offset long, length long")
     index.write.parquet(f"{path}/index")
     return spark.read.schema(index.schema).parquet(f"{path}/index")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of normalised archives, read at the places its index names.
+    """Every record of normalised archives that their index names.
 
     ``page_id, payload_bytes, payload_digest, record_type, refers_to``. The
-    payload of a response is digested anew and has to match its record.
+    payload of a response is digested anew and has to match its record. Each
+    archive is inflated where it is read, and only the rows about its records
+    meet the index.
     """
-    schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    index = spark.read.parquet(f"{path}/index").groupBy("file").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
-    files = read_bytes(spark, f"{path}/records").join(index, F.col("path") == F.col("file")).select("content", "places")
+    fields = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+    schema = f"file string, offset long, length long, {fields}"
     number = lambda urn: int(urn[10:-1]) if urn and urn != "<urn:page:>" else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content, places in zip(batch["content"], batch["places"].to_pylist()):
-                view, rows = memoryview(content.as_buffer()), []
-                for place in places:
-                    record = zlib.decompress(view[place["offset"] : place["offset"] + place["length"]], 31)[: -len(_END)]
+            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
+                rows = []
+                for offset, length, record in members_of(content.as_buffer()):
+                    record = record[: -len(_END)]
                     http = record[record.find(_END) + len(_END) :]
                     payload, kind = http[http.find(_END) + len(_END) :], _header(record, "WARC-Type")
                     digest = _header(record, "WARC-Payload-Digest").removeprefix("sha256:")
                     if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
                         raise ValueError(f"{_header(record, 'WARC-Record-ID')}: the payload doesn't match its digest")
                     refers = number(_header(record, "WARC-Refers-To"))
-                    rows.append((number(_header(record, "WARC-Record-ID")), int(_header(http, "Content-Length")), digest, kind, refers))
-                kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], schema.replace(",", "").split()[::2])
+                    rows.append((file, offset, length, number(_header(record, "WARC-Record-ID")), int(_header(http, "Content-Length")), digest, kind, refers))
+                if rows:
+                    kinds = [pa.string(), *[pa.int64()] * 4, pa.string(), pa.string(), pa.int64()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], schema.replace(",", "").split()[::2])
 
-    return files.mapInArrow(read, schema)
+    index = spark.read.parquet(f"{path}/index").select("file", "offset", "length")
+    found = read_bytes(spark, f"{path}/records").mapInArrow(read, schema)
+    return found.join(index, ["file", "offset", "length"]).select(*fields.replace(",", "").split()[::2])
 
 
 def web_archives(spark: SparkSession, folder: str) -> DataFrame:

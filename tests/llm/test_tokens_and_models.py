@@ -118,6 +118,30 @@ def test_archives_hold_every_page(spark, data_root, name):
     assert Counter(map(tuple, web_archives.web_archives(spark, str(data_root / name)).collect())) == want
 
 
+def test_records_are_whole_and_files_stay_small(spark, tmp_path):
+    """Pages made up for the test: most are copies of one, and columns have names that the records use."""
+    html = "<p>" + "x" * 200
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", html if i % 3 else f"{html}{i}", "d", 1) for i in range(60)], "page_id long, url string, html string, digest string, slice int")
+    records = [r.record for r in web_archives.page_records(pages).collect()]
+    again = [r for r in records if "WARC-Type: revisit" in r]
+    assert len(again) == 39 and all("\r\nWARC-Refers-To: <urn:page:1>\r\n" in r and f"\r\nWARC-Profile: {web_archives.SAME_PAYLOAD}\r\n" in r for r in again)
+    for name in ("WARC-Record-ID", "WARC-Date", "Content-Type", "Content-Length"):
+        assert all(f"\r\n{name}: " in r.split("\r\n\r\n")[0] for r in records)
+    web_archives.write_archives(web_archives.page_records(pages).coalesce(1), f"file://{tmp_path}/streams", 25)
+    assert len(list((tmp_path / "streams").glob("part-*"))) == 3
+    web_archives.normalise(spark, f"file://{tmp_path}/streams", f"file://{tmp_path}")
+    assert sorted(r.page_id for r in web_archives.read_records(spark, f"file://{tmp_path}").collect()) == list(range(60))
+
+
+def test_repeated_ids_count_once(spark):
+    """Vectors made up for the test, in any order: id 0 asks, id 1 stands there twice."""
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (1, [9.0, 0.0]), (2, [2.0, 1.0]), (None, [5.0, 5.0])]
+    for given in (rows, rows[::-1]):
+        vectors = spark.createDataFrame([(*r, 7) for r in given], "vec_id long, embedding array<double>, score int")
+        found = nearest_vectors.nearest(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+        assert [tuple(r) for r in found] == [(0, 1, 2, 2.0), (0, 2, 1, 0.5)]
+
+
 def test_one_stream_archives_become_seekable(spark, tmp_path):
     """Records made up for the test, one holding what looks like a record end."""
     blocks = [b"", b"x\r\n\r\nWARC/1.1\r\n\r\n", os.urandom(200_000), b"last"]
@@ -211,7 +235,7 @@ def test_model_beats_token_frequencies_on_held_out_texts(spark, data_root):
     assert sums.score > 0.97 * sums.base  # both below zero
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd", "sf0.01"])
+@pytest.mark.parametrize("name", ["sf0.001", "odd", "sf0.01", "sf0.1"])
 def test_nearest_vectors_reach_nine_tenths_of_the_true_ones(spark, data_root, name):
     found = defaultdict(list)
     for r in nearest_vectors.nearest_vectors(spark, str(data_root / name)).collect():
