@@ -20,12 +20,12 @@ a few bytes, and the same search runs over the codes, whatever blanks lie betwee
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm import texts as T
@@ -193,15 +193,24 @@ def shared_reach(right: np.ndarray, n_right: np.ndarray, left: np.ndarray, n_lef
     return reach
 
 
-def _scan(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Spans that repeat, from places sorted by anchor, part and following text."""
+_GROUP = ("measure", "key", "p", "q")
+
+
+def _scan(batches: Iterator[pa.RecordBatch], lengths: list[int]) -> Iterator[pa.RecordBatch]:
+    """Spans that repeat, from places sorted by measure, anchor, part and following text."""
 
     def spans(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        edges = np.searchsorted(table["measure"].to_numpy(), np.arange(len(lengths) + 1))
+        for length, a, b in zip(lengths, edges, edges[1:]):
+            if b > a:
+                yield from spans_of(table.slice(a, b - a), length)
+
+    def spans_of(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         table = table.combine_chunks()
         column = lambda name: table[name].chunk(0) if table[name].num_chunks else pa.array([], table.schema.field(name).type)
         right, n_right = _rows(column("right"), length)
         left, n_left = _rows(column("left"), length - PIECE)
-        group = np.stack([table[c].to_numpy() for c in ("key", "p", "q")])
+        group = np.stack([table[c].to_numpy() for c in _GROUP])
         new = (group[:, 1:] != group[:, :-1]).any(axis=0)
         common = _common(right[1:], right[:-1], n_right[1:], n_right[:-1])
         starts = np.r_[0, np.flatnonzero(new) + 1]
@@ -216,7 +225,7 @@ def _scan(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             reach[part] = shared_reach(right[part], n_right[part], left[part], n_left[part], common[a : a + n - 1], length)
         found = np.flatnonzero(reach[:, 1])
         place = table["place"].to_numpy()[found]
-        kept = table.select(["text_a", "text_b"]).take(pa.array(found))
+        kept = table.select(["text_a", "text_b", "measure"]).take(pa.array(found))
         kept = kept.append_column("start", pa.array(place - reach[found, 0])).append_column("end", pa.array(place + reach[found, 1]))
         yield from kept.to_batches()
 
@@ -224,10 +233,10 @@ def _scan(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
     for batch in batches:
         if not batch.num_rows:
             continue
-        group = np.stack([batch[c].to_numpy() for c in ("key", "p", "q")])
+        group = np.stack([batch[c].to_numpy() for c in _GROUP])
         new = np.flatnonzero((group != group[:, -1:]).any(axis=0))
         cut = int(new[-1]) + 1 if len(new) else 0  # the last anchor may go on in the next batch
-        if held and (cut or any(held[-1][c][-1].as_py() != batch[c][0].as_py() for c in ("key", "p", "q"))):
+        if held and (cut or any(held[-1][c][-1].as_py() != batch[c][0].as_py() for c in _GROUP)):
             yield from spans(pa.Table.from_batches([*held, batch.slice(0, cut)]))
             held = []
         elif cut:
@@ -237,71 +246,81 @@ def _scan(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
         yield from spans(pa.Table.from_batches(held))
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 8192, code: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 8192, words: int | None = None) -> DataFrame:
     """Where the texts repeat: ``text_a, text_b, copies, spans``, keyed by two hashes of the text.
 
     ``spans`` are the places ``start, end`` of bytes (UTF-8) that lie in a
     string of ``length`` bytes which also starts elsewhere, in any text or the
     same one. They may overlap. ``copies`` counts the rows with that text;
     where there are several, all of it repeats and ``spans`` need not say so.
+    With ``words``, the same pass over the texts also finds passages of so many
+    words, as ``word_spans``, whose places are those in the codes of the words.
     Anchors with more than ``group_rows`` places are split into parts of that
-    size, and every two parts are compared in a task of their own. With ``code``,
-    all lengths and places are those in what it makes of a text's bytes.
+    size, and every two parts are compared in a task of their own.
     """
-    read = lambda text: (code or np.asarray)(np.frombuffer(text.as_buffer() or b"", np.uint8))
+    measures = [(length, np.asarray)] if words is None else [(length, np.asarray), (CODE * words, word_codes)]
     texts = _named(docs)
-    schema = "text_a long, text_b long, key long, place long, end long"
-    names = ["text_a", "text_b", "key", "place", "end"]
+    schema = "text_a long, text_b long, measure int, key long, place long, end long"
+    names = ["text_a", "text_b", "measure", "key", "place", "end"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each anchor; one without key for each run that repeats itself."""
         for batch in batches:
-            rows, keys, places, ends = [], [], [], []
+            rows, of, keys, places, ends = [], [], [], [], []
             for i, text in enumerate(batch["text"]):
-                data = read(text)
-                if len(data) >= length:
-                    place, key = anchors(data, length)
-                    keep, spans = _thin_runs(place, key, length)
-                    rows.append(np.full(int(keep.sum()) + len(spans), i))
-                    keys.append(pa.array(np.r_[key[keep].view(np.int64), np.zeros(len(spans), np.int64)], mask=np.r_[np.zeros(keep.sum(), bool), np.ones(len(spans), bool)]))
-                    places.append(np.r_[place[keep], np.array([a for a, _ in spans], np.int64)])
-                    ends.append(np.r_[np.zeros(keep.sum(), np.int64), np.array([b for _, b in spans], np.int64)])
+                whole = np.frombuffer(text.as_buffer() or b"", np.uint8)
+                for measure, (size, code) in enumerate(measures):
+                    data = code(whole)
+                    if len(data) >= size:
+                        place, key = anchors(data, size)
+                        keep, spans = _thin_runs(place, key, size)
+                        rows.append(np.full(int(keep.sum()) + len(spans), i))
+                        of.append(np.full(len(rows[-1]), measure, np.int32))
+                        keys.append(pa.array(np.r_[key[keep].view(np.int64), np.zeros(len(spans), np.int64)], mask=np.r_[np.zeros(keep.sum(), bool), np.ones(len(spans), bool)]))
+                        places.append(np.r_[place[keep], np.array([a for a, _ in spans], np.int64)])
+                        ends.append(np.r_[np.zeros(keep.sum(), np.int64), np.array([b for _, b in spans], np.int64)])
             if rows:
                 both = batch.select(["text_a", "text_b"]).take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays([*both.columns, pa.concat_arrays(keys), pa.array(np.concatenate(places)), pa.array(np.concatenate(ends))], names)
+                yield pa.RecordBatch.from_arrays([*both.columns, pa.array(np.concatenate(of)), pa.concat_arrays(keys), pa.array(np.concatenate(places)), pa.array(np.concatenate(ends))], names)
 
     # copies of a text count once here
     found = staged(texts.select("text_a", "text_b", "text").mapInArrow(find, schema).distinct(), "anchors")
     marks = found.filter("key is not null")
-    crowds = marks.groupBy("key").count().filter("count > 1").select("key", F.ceil(F.col("count") / group_rows).cast("int").alias("parts"))
-    wanted = marks.join(crowds, "key").groupBy("text_a", "text_b").agg(F.collect_list(F.struct("key", "place", "parts")).alias("marks"))
+    crowds = marks.groupBy("measure", "key").count().filter("count > 1").select("measure", "key", F.ceil(F.col("count") / group_rows).cast("int").alias("parts"))
+    wanted = marks.join(crowds, ["measure", "key"]).groupBy("text_a", "text_b").agg(F.collect_list(F.struct("measure", "key", "place", "parts")).alias("marks"))
     copies = texts.groupBy("text_a", "text_b").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
     chosen = wanted.join(copies, ["text_a", "text_b"]).alias("w")
     one = texts.alias("t").join(
         chosen,
         (F.col("t.text_a") == F.col("w.text_a")) & (F.col("t.text_b") == F.col("w.text_b")) & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")),
     ).select("t.text_a", "t.text_b", "t.text", "w.marks")
-    context = "text_a long, text_b long, key long, place long, parts int, right binary, left binary"
+    context = "text_a long, text_b long, measure int, key long, place long, parts int, right binary, left binary"
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(batch["text"]):
-                whole, marks = read(text).tobytes(), batch["marks"][i].values
-                places = marks.field("place").to_pylist()
-                right = [whole[p : p + length] for p in places]
-                left = [whole[max(p - length + PIECE, 0) : p][::-1] for p in places]
-                both = batch.select(["text_a", "text_b"]).take(pa.array([i] * len(places), pa.int64()))
-                columns = [*both.columns, *(marks.field(c) for c in ("key", "place", "parts")), pa.array(right, pa.binary()), pa.array(left, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["text_a", "text_b", "key", "place", "parts", "right", "left"])
+                marks = batch["marks"][i].values
+                of, places = marks.field("measure").to_numpy(), marks.field("place").to_numpy()
+                for measure in np.unique(of):
+                    size, code = measures[measure]
+                    whole, chosen = code(np.frombuffer(text.as_buffer() or b"", np.uint8)).tobytes(), pa.array(of == measure)
+                    at = places[of == measure].tolist()
+                    right = [whole[p : p + size] for p in at]
+                    left = [whole[max(p - size + PIECE, 0) : p][::-1] for p in at]
+                    both = batch.select(["text_a", "text_b"]).take(pa.array([i] * len(at), pa.int64()))
+                    columns = [*both.columns, *(marks.field(c).filter(chosen) for c in ("measure", "key", "place", "parts")), pa.array(right, pa.binary()), pa.array(left, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, context.replace(",", "").split()[::2])
 
     own = F.pmod(F.hash("text_a", "place"), F.col("parts"))
     places = one.mapInArrow(around, context).select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    places = places.select("text_a", "text_b", "key", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "place", "right", "left")
-    ordered = places.repartition("key", "p", "q").sortWithinPartitions("key", "p", "q", "right")
-    repeats = ordered.mapInArrow(lambda it: _scan(it, length), "text_a long, text_b long, start long, end long")
-    alone = found.filter("key is null").select("text_a", "text_b", F.col("place").alias("start"), "end")
-    spans = repeats.union(alone).groupBy("text_a", "text_b").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return copies.select("text_a", "text_b", "copies").join(spans, ["text_a", "text_b"], "left").filter("copies > 1 or spans is not null")
+    places = places.select("text_a", "text_b", "measure", "key", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "place", "right", "left")
+    ordered = places.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "right")
+    lengths = [size for size, _ in measures]
+    repeats = ordered.mapInArrow(lambda it: _scan(it, lengths), "text_a long, text_b long, measure int, start long, end long")
+    alone = found.filter("key is null").select("text_a", "text_b", "measure", F.col("place").alias("start"), "end")
+    lists = [F.collect_list(F.when(F.col("measure") == i, F.struct("start", "end"))).alias(name) for i, name in zip(range(len(measures)), ("spans", "word_spans"))]
+    spans = repeats.union(alone).groupBy("text_a", "text_b").agg(*lists)
+    return copies.drop("doc_id").join(spans, ["text_a", "text_b"], "left").filter("copies > 1 or spans is not null")
 
 
 def _named(docs: DataFrame) -> DataFrame:
@@ -353,14 +372,10 @@ def word_spans(data: bytes, spans: list[dict] | None, copies: int | None, words:
 
 
 def _with_spans(docs: DataFrame, length: int, words: int | None = None) -> DataFrame:
-    """``row`` of every document, with ``copies`` and ``spans`` of its text, and ``word_spans`` if ``words`` is given."""
+    """``row`` of every document beside what :func:`repeated_spans` finds for its text."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_a"), F.xxhash64(text, F.lit(1)).alias("text_b"))
-    rows = rows.join(repeated_spans(docs, length), ["text_a", "text_b"], "left")
-    if words is None:
-        return rows.select("row", "copies", "spans")
-    coded = repeated_spans(docs, CODE * words, code=word_codes).select("text_a", "text_b", F.col("spans").alias("word_spans"))
-    return rows.join(coded, ["text_a", "text_b"], "left").select("row", "copies", "spans", "word_spans")
+    return rows.join(repeated_spans(docs, length, words=words), ["text_a", "text_b"], "left").drop("text_a", "text_b")
 
 
 def drop_repeats(docs: DataFrame, length: int = 400, words: int = 51) -> DataFrame:
@@ -385,16 +400,20 @@ def drop_repeats(docs: DataFrame, length: int = 400, words: int = 51) -> DataFra
 
 
 def repeated_passages(spark: SparkSession, folder: str, length: int = 400) -> DataFrame:
-    """How much of each document repeats, and a digest of the rest."""
+    """How much of each document repeats, the rest, and a digest of the rest.
+
+    In ``kept_text``, characters of which only a part repeats show as U+FFFD.
+    """
 
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
     def digest(texts: pd.Series, copies: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
         for text, n, own in zip(texts, copies.fillna(0), spans):
             data = (text or "").encode()
             gone = merged(own, n, len(data), length)
-            out.append((len(data), sum(b - a for a, b in gone), len(gone), hashlib.sha256(without(data, gone)).hexdigest()))
-        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            rest = without(data, gone)
+            out.append((len(data), sum(b - a for a, b in gone), len(gone), hashlib.sha256(rest).hexdigest(), rest.decode(errors="replace")))
+        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
     rows = _with_spans(T.read_documents(spark, folder).select("doc_id", "text"), length)
     return rows.select("row.doc_id", digest("row.text", "copies", "spans").alias("d")).select("doc_id", "d.*")

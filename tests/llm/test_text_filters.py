@@ -70,7 +70,9 @@ def test_failing_host_takes_its_other_documents_along(spark):
 
 
 def test_repeats_match_plain_version(spark, folder):
-    assert rows(repeated_passages.repeated_passages(spark, folder)) == Counter(plain.repeats(documents(folder)))
+    found = repeated_passages.repeated_passages(spark, folder)
+    assert found.filter("n_removed = 0 and n_bytes != octet_length(kept_text)").count() == 0
+    assert rows(found.drop("kept_text")) == Counter(plain.repeats(documents(folder)))
 
 
 @pytest.mark.parametrize("group_rows", [3, 8192])
@@ -133,6 +135,15 @@ def test_documents_without_id_stay_apart(spark):
     assert sorted(r.text for r in near_duplicates.keep_one_of_each(docs).collect()) == sorted(texts)
 
 
+@pytest.mark.parametrize("given", ["odd_documents", "no_documents"])
+def test_all_stages_take_odd_rows_and_empty_tables(spark, request, tmp_path, given):
+    docs = request.getfixturevalue(given)
+    docs.write.parquet(f"file://{tmp_path}/documents.parquet")
+    placed = corpus_pipeline.run(spark, f"file://{tmp_path}").collect()
+    assert {r.doc_id for r in placed} <= {r.doc_id for r in docs.select("doc_id").collect()}
+    assert bool(placed) == (given == "odd_documents")
+
+
 def test_queries_on_empty_tables(spark, empty_folder):
     for query in (line_dedup.line_dedup, near_duplicates.near_duplicates, quality_rules.quality_rules, repeated_passages.repeated_passages):
         assert query(spark, empty_folder).count() == 0
