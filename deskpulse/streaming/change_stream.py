@@ -1,44 +1,19 @@
 """Keep the current-state ticket table from a stream of ticket versions.
 
-Versions arrive as Parquet files in any order. Each micro-batch keeps the
-latest version of each ticket it holds and writes them as its own
-partition (``batch=<id>``) of a version log, with dynamic partition
-overwrite: a batch replayed after a restart rewrites the same partition,
-so nothing is lost or doubled, and the file source's checkpoint makes a
-restart resume after the last committed batch.
-
-The table keyed by ``ticket_id`` is the log read back with the latest
-version per ticket: greatest ``modified_at``, where a version without
-``modified_at`` never replaces one that has it. ``compact`` writes that
-state as a plain table, after which older batches need not be read.
+Versions arrive as Parquet files in any order. Each micro-batch is merged into
+a table keyed by ``ticket_id`` (:mod:`deskpulse.streaming.ticket_table`): the
+greatest ``modified_at`` wins, and a version without ``modified_at`` never
+replaces one that has it. The file source's checkpoint makes a restart resume
+after the last committed batch, and a batch replayed then changes nothing.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from deskpulse.sources import schemas
-
-_COLUMNS = [f.name for f in schemas.TICKETS.fields]
-
-
-def version_rank():
-    """Order of versions: any ``modified_at`` beats none, later beats earlier."""
-    return F.struct(F.col("modified_at").isNotNull().alias("has_time"), F.col("modified_at").alias("time"))
-
-
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per ticket: its latest version."""
-    return (
-        versions.groupBy("ticket_id")
-        .agg(F.max_by(F.struct(*_COLUMNS), version_rank()).alias("v"))
-        .select("v.*")
-    )
+from deskpulse.streaming.ticket_table import TicketTable
 
 
 def read_versions(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,21 +24,11 @@ def read_versions(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def start_upserts(
-    versions: DataFrame, table: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
+def start_upserts(versions: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start merging the version stream into the table at ``table``."""
-    log = os.path.join(table, "log")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        (
-            latest_versions(batch)
-            .withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(log)
-        )
+        TicketTable(batch.sparkSession, table).upsert(batch, batch_id)
 
     writer = versions.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -71,13 +36,5 @@ def start_upserts(
 
 
 def current_tickets(spark: SparkSession, table: str) -> DataFrame:
-    """The current-state ticket table: latest version per ticket across the log."""
-    with_batch = StructType([*schemas.TICKETS.fields, StructField("batch", LongType())])
-    log = spark.read.schema(with_batch).parquet(os.path.join(table, "log"))
-    return latest_versions(log.select(*_COLUMNS)).select(*_COLUMNS)
-
-
-def compact(spark: SparkSession, table: str, target: str) -> DataFrame:
-    """Write the current state to ``target`` as one plain table and return it."""
-    current_tickets(spark, table).write.parquet(target)
-    return spark.read.schema(schemas.TICKETS).parquet(target)
+    """The current-state ticket table: the latest version of every ticket."""
+    return TicketTable(spark, table).current()

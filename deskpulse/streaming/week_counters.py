@@ -1,23 +1,22 @@
 """Weekly technician counters kept current while ticket files arrive.
 
-The ticket files are read as a stream in any order. A ticket counts once:
-a streaming de-duplication on ``ticket_id`` drops a ticket whose file is
-delivered again. Each ticket is assigned to the working week of its last
-change (weekend changes fall in no week), joined with the static account
-table, and the five counters are a streaming aggregation per week and
-account. Nothing is dropped as late: there is no watermark, so a change
-to a week long past still updates that week.
-
-Every micro-batch emits the complete counter table, one row per week and
-account (bounded by weeks times technicians, not by tickets), and writes
-it as the table's partition ``batch=<id>``; readers take the latest
-batch. A batch replayed after a restart rewrites its own partition with
-the same rows, and the checkpoint resumes the stream after the last
-committed batch, so nothing is lost or counted twice.
+The ticket files are read as a stream in any order. A ticket counts once, in the
+working week of its last change (weekend changes fall in no week). When a later
+version of it arrives, it moves: what it added to its old week and account is
+taken off again, however long ago that was.
+
+To know what a ticket added, the stream keeps the latest version of every ticket
+in a keyed table. Each micro-batch compares its tickets with that table, writes
+the differences of the counters as its own partition ``batch=<id>``, and then
+merges its tickets. A batch stopped in between finds the table unchanged and
+writes the same differences again; one that comes again later changes nothing.
+The counters are the sums of the differences, a few small rows for each batch.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,10 +26,7 @@ from deskpulse.functions.labels import COUNTERS
 from deskpulse.operators.activity import counter_columns
 from deskpulse.sources import schemas
 from deskpulse.functions.clock import whole_seconds
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+from deskpulse.streaming.ticket_table import TicketTable, latest_versions
 
 def read_ticket_files(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Ticket files under ``source`` as a stream, with the declared schema."""
@@ -46,21 +42,21 @@ def read_ticket_files(spark: SparkSession, source: str, files_per_batch: int | N
     )
 
 
-def week_counters(tickets: DataFrame, users: DataFrame) -> DataFrame:
-    """Streaming counters per working week and account with a users row."""
+def counter_differences(before: DataFrame, after: DataFrame, users: DataFrame) -> DataFrame:
+    """What the counters per working week and account with a users row gain from ``before`` to ``after``."""
     day = F.to_date("modified_at")
-    once = tickets.dropDuplicates(["ticket_id"])
+    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
     weekly = (
-        once.where(F.col("modified_at").isNotNull())
-        .withColumn("period_start", P.week_start(day))
-        .withColumn("period_end", P.week_end(day))
+        signed.where(F.col("modified_at").isNotNull())
+        .withColumns({"period_start": P.week_start(day), "period_end": P.week_end(day)})
         .where(F.col("modified_at") <= F.col("period_end"))
-        .join(users.select(F.col("user_id").alias("last_updater_id")), "last_updater_id")
     )
-    return weekly.groupBy("period_start", "period_end", "last_updater_id").agg(
+    counted = weekly.groupBy("period_start", "period_end", "last_updater_id", "sign").agg(
         *counter_columns(F.col("period_start"), F.col("period_end"), F.col("last_updater_id"))
-    ).select(
-        F.col("period_start").alias("week_start"), F.col("last_updater_id").alias("user_id"), *COUNTERS
+    )
+    known = counted.join(users.select(F.col("user_id").alias("last_updater_id")), "last_updater_id")
+    return known.groupBy(F.col("period_start").alias("week_start"), F.col("last_updater_id").alias("user_id")).agg(
+        *(F.sum(F.col("sign") * F.col(c)).alias(c) for c in COUNTERS)
     )
 
 
@@ -68,31 +64,32 @@ def start_week_counters(
     tickets: DataFrame, users: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start keeping the counter table at ``table`` current."""
-    spark = tickets.sparkSession
-    if spark.conf.get(STATE_STORE, None) in (None, ""):
-        spark.conf.set(STATE_STORE, ROCKSDB)
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        known = TicketTable(batch.sparkSession, os.path.join(table, "tickets"))
+        if known.has(batch_id):
+            return
+        batch = batch.persist()
+        before = known.before(batch)
+        after = latest_versions(before.unionByName(batch))
         (
-            batch.withColumn("batch", F.lit(batch_id).cast("long"))
+            counter_differences(before, after, users)
+            .withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
-            .parquet(table)
+            .parquet(os.path.join(table, "differences"))
         )
+        known.upsert(batch, batch_id)
+        batch.unpersist()
 
-    writer = (
-        week_counters(tickets, users)
-        .writeStream.outputMode("complete")
-        .foreachBatch(replace)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = tickets.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_week_counters(spark: SparkSession, table: str) -> DataFrame:
-    """The counter table as of the latest batch."""
-    written = spark.read.parquet(table)
-    latest = written.agg(F.max("batch").alias("batch"))
-    return written.join(latest, "batch").select("week_start", "user_id", *COUNTERS)
+    """The counters as of the latest batch: one row per week and account with a ticket."""
+    schema = "week_start timestamp_ntz, user_id long, " + ", ".join(f"{c} long" for c in COUNTERS) + ", batch long"
+    sums = spark.read.schema(schema).parquet(os.path.join(table, "differences")).groupBy("week_start", "user_id")
+    return sums.agg(*(F.sum(c).alias(c) for c in COUNTERS)).where("processed_count > 0")
