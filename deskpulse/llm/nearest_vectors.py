@@ -16,6 +16,8 @@ in one task, for one block of queries, and each task returns its best only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,33 +43,42 @@ class SortedLines:
         self._length = np.sqrt(squares.max())
         self._begin = 0
 
-    def candidates(self, query: np.ndarray, wanted: int, agree: float = AGREE) -> np.ndarray:
-        """Places of the vectors that share enough windows with ``query`` once ``wanted`` of them do."""
-        n, lines = len(self.vectors), len(self._values)
+    def candidates(self, queries: np.ndarray, wanted: int, agree: float = AGREE, at_once: int = 256) -> Iterator[np.ndarray]:
+        """For each query, places of the vectors that share enough windows with it once ``wanted`` of them do."""
+        reach = self._length * np.r_[-WIDTHS[::-1], WIDTHS]
+        for first in range(0, len(queries), at_once):
+            asked = queries[first : first + at_once]
+            directions = asked * (self._length / np.linalg.norm(asked, axis=1, keepdims=True))
+            centres = np.c_[directions, np.zeros(len(asked))] @ self._lines
+            # where the windows end on each line, for all these queries together
+            ends = np.stack([np.searchsorted(v, c[:, None] + reach) for v, c in zip(self._values, centres.T)], axis=2)
+            for own in ends:
+                yield self._agreeing(own, wanted, agree * len(self._values))
+
+    def _agreeing(self, ends: np.ndarray, wanted: int, agree: float) -> np.ndarray:
+        n, middle = len(self.vectors), len(WIDTHS)
         if wanted >= n:
             return np.arange(n)
-        centre = np.r_[query * (self._length / np.linalg.norm(query)), 0] @ self._lines
-        reach = self._length * np.r_[-WIDTHS[::-1], WIDTHS]
-        ends = np.array([np.searchsorted(v, c + reach) for v, c in zip(self._values, centre)])
-        middle = len(WIDTHS)
-        for begin in (self._begin, 0):
+        begin = self._begin
+        while True:
             hits = np.zeros(n, np.int64)
-            low = high = ends[:, middle].tolist()
+            low = high = ends[middle].tolist()
             for step in range(begin, len(WIDTHS)):
                 # only what the windows have gained: a vector counts once on each line
-                a, b = ends[:, middle - 1 - step].tolist(), ends[:, middle + step].tolist()
+                a, b = ends[middle - 1 - step].tolist(), ends[middle + step].tolist()
                 gained = [o[i:j] for o, i, j in zip(self._order, a, low)] + [o[i:j] for o, i, j in zip(self._order, high, b)]
                 hits += np.bincount(np.concatenate(gained), minlength=n)
                 low, high = a, b
-                found = np.flatnonzero(hits >= agree * lines)
+                found = np.flatnonzero(hits >= agree)
                 if len(found) >= wanted:
                     break
             else:
                 return np.arange(n)  # far from everything: the whole block
             if step > begin or not begin:
-                self._begin = max(step - 2, 0)
-                return found
-            # enough at once: smaller windows may do
+                break
+            begin = max(begin - 2, 0)  # enough at once: smaller windows may do
+        self._begin = max(step - 1, 0)
+        return found
 
 
 def usable(vector: Column) -> Column:
@@ -114,8 +125,8 @@ def nearest(
             own, asked = once(own), once(asked)
             ids, lines = own["vec_id"].to_numpy(), SortedLines(np.stack(own["embedding"]))
             wanted = int(share * len(ids)) + 16 * k + 1
-            for name, query in zip(asked["vec_id"], asked["embedding"]):
-                at = lines.candidates(query, wanted)
+            queries = np.stack(asked["embedding"])
+            for name, query, at in zip(asked["vec_id"], queries, lines.candidates(queries, wanted)):
                 at = at[ids[at] != name]
                 scores = lines.vectors.take(at, axis=0) @ query
                 best = np.lexsort((ids[at], -scores))[:k]
