@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _KEY = "spark.checkpoint.dir"
+_written: dict[str, str] = {}  # the tables that staged() wrote in this process, by their folder's own name
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -54,9 +55,22 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
+    _written[os.path.basename(path)] = path
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``staged`` wrote in this process, once nothing reads them any more.
+
+    Files of any other table stay.
+    """
+    for table in tables:
+        spark = table.sparkSession
+        for name in {os.path.basename(os.path.dirname(file)) for file in table.inputFiles()} & _written.keys():
+            path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop(name))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema, fmt: str = "parquet"):
     """The table at ``path`` read with ``schema``, or None when nothing is there yet."""
     from pyspark.errors import AnalysisException
