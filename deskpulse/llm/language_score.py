@@ -1,10 +1,13 @@
 """Score texts by a byte-level language model: prediction by partial matching.
 
-The model is a trie of byte contexts. The probability of a byte blends what
-followed all of its contexts, from the shortest to the longest. Each context
-leaves a part to the shorter ones, the more the fewer and the more varied the
-bytes it has seen, so that a rare context adds what it knows and costs little
-where it knows nothing. A context stops at the start of its word, so a word costs the same
+The model is a trie of byte contexts. A byte is looked up after its longest
+known context. If it never followed there, the model escapes to the context one
+byte shorter, and so on; below the empty context all bytes are equally likely.
+A byte that followed a longer context can't be the one that escaped from it, so
+the shorter contexts leave it out. A context in which ``q`` different bytes
+followed ``t`` times escapes with probability ``q / 2t``.
+
+A context stops at the start of its word, so a word costs the same
 wherever it stands in texts of one kind. That makes the work grow with the distinct words: Spark
 counts the words of the corpus, the trie is counted from that table, every
 word is coded once, and the documents add up the costs of their words.
@@ -17,14 +20,16 @@ need, and the costs of the words that hold a fixed share of all tokens, also go
 every worker; the rest, which has no hot keys, meets its costs in a join.
 
 A text also adapts to itself: a word it has used before gets likelier with each
-use. The trie's probability then counts as ``OWN`` words seen in advance. Of the
-learned and the adapted code, the text takes the average probability.
+use. The trie's probability then counts as a number of words seen in advance,
+one of ``OWN``. Of the learned and the adapted codes, the text takes the average
+probability.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +38,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm import texts as T
-from deskpulse.plans.storage import staged
+from deskpulse.plans.storage import discard, staged
 
-#: Bytes of the longest context; with their number they fill 64 bits.
-DEPTH = 7
+#: Bytes of the longest context; with their number they fit in 64 bits.
+DEPTH = 5
 #: Bytes of the contexts that every worker has.
 SHORT = 2
-#: Weight of the shorter contexts for each different byte that followed, in bytes seen.
-BLEND = 8.0
-#: How many of a text's words weigh as much as what was learned.
-OWN = 1600.0
+#: How many of a text's words weigh as much as what was learned: in texts that repeat themselves, and in others.
+OWN = (100.0, 1600.0)
 _END = b""  # the token that ends every text; no word is empty
 
 
@@ -98,21 +101,35 @@ class Trie:
         self.kinds = np.diff(np.r_[first, len(context)]).astype(float)
         node = np.repeat(np.arange(len(first)), self.kinds.astype(int))
         self.follower, self.count = node * 256 + byte.astype(np.int64), count
+        # how often the followers of each context followed the one a byte shorter
+        length = (self.context >> np.uint64(56)).astype(np.int64) - 1
+        shorter = np.zeros_like(self.context)
+        for k in range(1, DEPTH + 1):
+            shorter[length == k] = _cut(self.context[length == k], k - 1)
+        above = np.minimum(np.searchsorted(self.context, shorter), max(len(first) - 1, 0))
+        again = self.count[self._find(above[node] * 256 + byte.astype(np.int64))] if len(count) else count
+        self.excluded = np.bincount(node, again, len(first))
 
     def _find(self, follower: np.ndarray) -> np.ndarray:
         return np.minimum(np.searchsorted(self.follower, follower), max(len(self.follower) - 1, 0))
 
     def log10(self, word: np.ndarray, byte: np.ndarray, context: np.ndarray) -> np.ndarray:
         """The log10 probability of each word and the blank after it, from what ``_contexts`` gives for them."""
-        p = np.full(len(word), 1 / 256)
-        for k in range(DEPTH + 1 if len(self.context) else 0):
+        p, escaped = np.ones(len(word)), np.ones(len(word), bool)
+        left_out, kinds_out = np.zeros(len(word)), np.zeros(len(word))
+        for k in range(DEPTH, -1, -1) if len(self.context) else ():
             node = np.minimum(np.searchsorted(self.context, context[:, k]), len(self.context) - 1)
-            known = self.context[node] == context[:, k]
-            node = node[known]
-            follower = node * 256 + byte[known]
+            rows = np.flatnonzero(escaped & (self.context[node] == context[:, k]))
+            node = node[rows]
+            follower = node * 256 + byte[rows]
             at = self._find(follower)
-            n, shorter = np.where(self.follower[at] == follower, self.count[at], 0), BLEND * self.kinds[node]
-            p[known] = (n + shorter * p[known]) / (self.total[node] + shorter)
+            n = np.where(self.follower[at] == follower, self.count[at], 0)
+            total, kinds = self.total[node] - left_out[rows], self.kinds[node] - kinds_out[rows]
+            part = np.where(n > 0, n - 0.5, kinds / 2)
+            p[rows] *= np.divide(part, total, out=np.ones(len(rows)), where=kinds > 0)  # nothing left: escapes for sure
+            escaped[rows] = n == 0
+            left_out[rows], kinds_out[rows] = self.excluded[node], self.kinds[node]
+        p[escaped] /= 256 - kinds_out[escaped]
         return np.bincount(word, np.log10(p))
 
 
@@ -229,7 +246,9 @@ def byte_costs(words: DataFrame, kinds: int) -> DataFrame:
 
     ordered = found.withColumn("ending", ending(SHORT + 1)).repartition("ending").sortWithinPartitions("ending")
     doubles = ", ".join(f"{c} double" for c in costs)
-    return staged(ordered.mapInArrow(slices, f"context long, byte int, uses long, {doubles}"), "byte_costs")
+    coded = staged(ordered.mapInArrow(slices, f"context long, byte int, uses long, {doubles}"), "byte_costs")
+    discard(found)
+    return coded
 
 
 def word_costs(counts: DataFrame, kinds: int, common_bytes: int = 1 << 17) -> DataFrame:
@@ -269,7 +288,9 @@ def word_costs(counts: DataFrame, kinds: int, common_bytes: int = 1 << 17) -> Da
     rare = parts.filter("context is not null").select("word_a", "word_b", "context", "byte").join(coded.filter(~is_common), ["context", "byte"])
     rest = rare.groupBy("word_a", "word_b").agg(*(F.sum(c).alias(f"rest_{c}") for c in costs))
     whole = parts.filter("context is null").drop("context", "byte").join(rest, ["word_a", "word_b"], "left")
-    return staged(whole.select("word", "c", *((F.col(c) + F.coalesce(f"rest_{c}", F.lit(0.0))).alias(c) for c in costs)), "word_costs")
+    done = staged(whole.select("word", "c", *((F.col(c) + F.coalesce(f"rest_{c}", F.lit(0.0))).alias(c) for c in costs)), "word_costs")
+    discard(coded, parts)
+    return done
 
 
 def score(
@@ -289,8 +310,8 @@ def score(
     Returns ``doc_id, text_hash, n_tokens, n_known, train_tokens, base_score,
     score``. ``score`` is the model's log10 probability of the text's tokens,
     ``base_score`` that of smoothed token frequencies, ``n_known`` counts
-    tokens that were learned. A null text has only the end token; rows that
-    repeat id and text come back once.
+    tokens that were learned. A null text has only the end token. Every row
+    comes back, rows that repeat id and text with equal results.
     """
     spark = docs.sparkSession
     named = docs.select(
@@ -309,11 +330,11 @@ def score(
         number = F.when(F.col("kind") == row["kind"], i).otherwise(number)
     counts = staged(_word_counts(named.select("text", F.when(F.col("learn"), number).alias("kind"))), "word_counts")
     coded = word_costs(counts, len(sizes))
+    discard(counts)
     sums = coded.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v")).first()
     n, v = sums.n, sums.v
     costs = [f"cost{i}" for i in range(len(sizes))]
-    again = [f"again{i}" for i in range(len(sizes))]
-    doubles = ", ".join(f"{c} double" for c in costs)
+    again = [f"again{j}_{i}" for j in range(len(OWN)) for i in range(len(sizes))]
     is_common = F.col("c") * common_words >= max(n, 1)  # at most common_words of them
     table = coded.filter(is_common).toArrow()
     places = {w: i for i, w in enumerate(table["word"].to_pylist())}
@@ -333,8 +354,8 @@ def score(
                 there = [(places[w], k) for w, k in found.items() if w in places]
                 at, k = np.array(there, np.int64).reshape(-1, 2).T
                 often, all_words = k > 1, found.total()
-                gain = repeat_gain(np.log10(OWN) + values[at[often], 1:], k[often, None]).sum(axis=0) - repeat_gain(np.log10(OWN), all_words)
-                met.append((all_words, int(k.sum()), *(k @ values[at]), *gain))
+                gains = [repeat_gain(own + values[at[often], 1:], k[often, None]).sum(axis=0) - repeat_gain(own, all_words) for own in np.log10(OWN)]
+                met.append((all_words, int(k.sum()), *(k @ values[at]), *np.concatenate(gains)))
                 new = [w for w in found if w not in places]
                 of += [i] * len(new)
                 rare += new
@@ -360,13 +381,17 @@ def score(
         F.when(F.col("c") > 0, F.col("times")).otherwise(0).alias("n_known"),
         (F.col("times") * F.log10((F.col("c") + 1) / F.lit(float(n + v + 1)))).alias("base"),
         *((F.col("times") * F.col(c)).alias(c) for c in costs),
-        *(F.when(F.col("times") > 1, repeat_gain(F.col(c) + float(np.log10(OWN)), F.col("times"), F.ln)).otherwise(0.0).alias(a) for c, a in zip(costs, again)),
+        *(
+            F.when(F.col("times") > 1, repeat_gain(F.col(c) + float(np.log10(own)), F.col("times"), F.ln)).otherwise(0.0).alias(a)
+            for (own, c), a in zip(product(OWN, costs), again)
+        ),
     )
     sums = parts.filter("word is null").select(*met.columns).union(met).groupBy("doc_id", "text_hash").agg(*(F.sum(c).alias(c) for c in met.columns[2:]))
-    learned = [F.col(c) / F.col("rows") + float(np.log10(size / sum(sizes) / 2)) for c, size in zip(costs, sizes)]
-    each = [*learned, *(c + F.col(a) / F.col("rows") for c, a in zip(learned, again))]
+    learned = [F.col(c) / F.col("rows") + float(np.log10(size / sum(sizes) / (1 + len(OWN)))) for c, size in zip(costs, sizes)]
+    each = [*learned, *(c + F.col(a) / F.col("rows") for c, a in zip(learned * len(OWN), again))]
     best = F.array_max(F.array(*each))
-    return sums.select(
+    each_row = sums.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
+    return each_row.select(
         "doc_id",
         "text_hash",
         (F.col("n_tokens") / F.col("rows")).cast("long").alias("n_tokens"),

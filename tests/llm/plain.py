@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -93,10 +94,10 @@ def repeats(docs: list[tuple], length: int = 400) -> list[tuple]:
 
 
 class Ppm:
-    """Prediction by partial matching that blends all contexts of a byte."""
+    """Prediction by partial matching: escapes to shorter contexts, without the bytes that longer ones knew."""
 
-    def __init__(self, words: dict[bytes, int], depth: int, blend: float = 8.0):
-        self.depth, self.blend, self.follows = depth, blend, defaultdict(Counter)
+    def __init__(self, words: dict[bytes, int], depth: int):
+        self.depth, self.follows = depth, defaultdict(Counter)
         for word, n in words.items():
             for before, byte in self._coded(word):
                 for k in range(min(depth, len(before)) + 1):
@@ -107,16 +108,34 @@ class Ppm:
         data = b" " + word + b" "
         return [(data[:i], data[i]) for i in range(1, len(data))]
 
+    def _byte(self, before: bytes, byte: int) -> float:
+        p, known = 1.0, set()
+        for k in range(min(self.depth, len(before)), -1, -1):
+            seen = {b: n for b, n in self.follows.get(before[len(before) - k :], {}).items() if b not in known}
+            if byte in seen:
+                return p * (seen[byte] - 0.5) / sum(seen.values())
+            if seen:
+                p *= len(seen) / (2 * sum(seen.values()))
+                known |= seen.keys()
+        return p / (256 - len(known))
+
     def probability(self, word: bytes) -> float:
-        p = 1.0
-        for before, byte in self._coded(word):
-            q = 1 / 256
-            for k in range(min(self.depth, len(before)) + 1):
-                if seen := self.follows.get(before[len(before) - k :]):
-                    rest = self.blend * len(seen) / (seen.total() + self.blend * len(seen))
-                    q = (1 - rest) * seen[byte] / seen.total() + rest * q
-            p *= q
-        return p
+        return math.prod(self._byte(before, byte) for before, byte in self._coded(word))
+
+
+def text_score(words: list[bytes], kinds: list[tuple[float, Ppm]], own: tuple[float, ...]) -> float:
+    """log10 of a text's average probability by all kinds, each as learned and with the text's own words at each rate."""
+    total = 0.0
+    for weight, model in kinds:
+        chances = {w: model.probability(w) for w in set(words)}
+        total += weight * math.prod(chances[w] for w in words) / (1 + len(own))
+        for rate in own:
+            seen, p = Counter(), 1.0
+            for w in words:
+                p *= (rate * chances[w] + seen[w]) / (rate + seen.total())
+                seen[w] += 1
+            total += weight * p / (1 + len(own))
+    return math.log10(total)
 
 
 def held_out(name: int | None) -> bool:

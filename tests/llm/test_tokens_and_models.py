@@ -190,8 +190,23 @@ def test_rare_contexts_are_learned_in_a_large_corpus(spark):
     scores = language_score.score(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn"))
     found = {r.doc_id - len(texts): r.score for r in scores.filter(F.col("doc_id") >= len(texts)).collect()}
     slow = plain.Ppm(learned, language_score.DEPTH)
-    want = [math.log10(slow.probability(w.encode()) * slow.probability(b"")) for w in asked]
-    assert [found[i] for i in range(len(asked))] == pytest.approx(want, abs=1e-3)
+    want = [plain.text_score([w.encode(), b""], [(1.0, slow)], language_score.OWN) for w in asked]
+    assert [found[i] for i in range(len(asked))] == pytest.approx(want, abs=1e-6)
+
+
+def test_whole_texts_match_plain_prediction(spark):
+    """Texts made up for the test, in two languages; some repeat their own words, two rows are the same."""
+    english = ["the then there the THE this", "that hat that's a an anthem", "the hat then"]
+    german = ["der die das dann den denn", "banana der banana die"]
+    asked = ["the hat there", "den den den zebra zebra zebra", "", None, "banana " * 40, "banana " * 40]
+    rows = [(i, t, "en" if i < 3 else "de", True) for i, t in enumerate(english + german)] + [(9 + min(i, 4), t, "de", False) for i, t in enumerate(asked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, learn boolean")
+    found = language_score.score(docs, F.col("learn"), F.col("lang"), common_words=3).collect()
+    kinds = [(len(texts) / 5, plain.Ppm(Counter(w for t in texts for w in language_score.tokens(t)), language_score.DEPTH)) for texts in (english, german)]
+    want = [(name, plain.text_score(language_score.tokens(text), kinds, language_score.OWN)) for name, text, *_ in rows]
+    got = sorted((r.doc_id, r.score) for r in found)
+    assert [name for name, _ in got] == [name for name, _ in sorted(want)]
+    assert [score for _, score in got] == pytest.approx([score for _, score in sorted(want)], abs=1e-6)
 
 
 @pytest.mark.parametrize("common_bytes", [0, 50, 1 << 17])
@@ -213,7 +228,7 @@ def test_repeated_words_gain_what_the_sum_says():
 
 
 def test_token_frequencies_match_plain_version(spark, folder):
-    docs = {(name, text or "") for name, text in documents(folder)}
+    docs = documents(folder)
     tokens = lambda text: [*plain.WORDS.findall(plain.lower(text or "")), None]
     learned = Counter(t for name, text in documents(folder) if not plain.held_out(name) for t in tokens(text))
     n, v = learned.total(), len(learned)
