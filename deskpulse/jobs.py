@@ -492,6 +492,11 @@ def top_requesters_month(spark: SparkSession, folder: str) -> DataFrame:
     return T.top_requesters_month(t.tickets(), t.users())
 
 
+def still_open_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's tickets still unsolved after each number of days."""
+    return T.still_open_curve(Tables(spark, folder).tickets())
+
+
 def handling_time_by_technician(spark: SparkSession, folder: str) -> DataFrame:
     """Handling hours of each technician's solved tickets per month."""
     t = Tables(spark, folder)
@@ -550,6 +555,12 @@ def inactive_roster_members(spark: SparkSession, folder: str, as_of: dt.date = D
     return AD.inactive_roster_members(t.tickets(period), t.users(), t.user_emails(), t.roster(), period)
 
 
+def account_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that belong together through shared addresses."""
+    t = Tables(spark, folder)
+    return AD.account_groups(t.user_emails(), t.users())
+
+
 def address_cleanup(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the trimmed, lower-cased address table and return it."""
     t = Tables(spark, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions import periods as P
 from deskpulse.operators.activity import filter_period, roster_address_rows, roster_keys
+from deskpulse.operators.graph import connected_components
 from deskpulse.sources.readers import load_roster
 
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -111,3 +112,21 @@ def address_cleanup(user_emails: DataFrame, users: DataFrame) -> DataFrame:
     return cleaned.join(known, "user_id", "left").select(
         "user_id", "email_norm", "variants", "rows", F.coalesce("known_user", F.lit(False)).alias("known_user")
     )
+
+
+def account_groups(user_emails: DataFrame, users: DataFrame) -> DataFrame:
+    """Every account with the group it belongs to through shared addresses.
+
+    Accounts that store the same address, ignoring case, belong together,
+    directly or in a chain; blank addresses link nobody. ``group_id`` is the
+    smallest account of the group, ``accounts`` their number. Each address
+    links its accounts to the smallest of them, not to one another, so a
+    widely shared one costs a row for each account.
+    """
+    keys = _account_keys(users, user_emails).where(~F.col("key").rlike(r"(?U)^\s*$"))
+    first = keys.groupBy("key").agg(F.min("user_id").alias("first"))
+    links = keys.join(first, "key").where("user_id <> first").select("user_id", "first")
+    found = connected_components(links).select(F.col("node").alias("user_id"), F.col("component").alias("group_id"))
+    placed = users.select("user_id").join(found, "user_id", "left").select("user_id", F.coalesce("group_id", "user_id").alias("group_id"))
+    sizes = placed.distinct().groupBy("group_id").agg(F.count(F.lit(1)).alias("accounts"))
+    return placed.join(sizes, "group_id").select("user_id", "group_id", "accounts")

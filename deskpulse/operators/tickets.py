@@ -286,3 +286,28 @@ def handling_time_by_technician(tickets: DataFrame, users: DataFrame) -> DataFra
         .join(users.select("user_id"), "user_id")
         .select("month_start", "user_id", "tickets", "avg_hours", "median_hours", "max_hours")
     )
+
+
+def still_open_curve(tickets: DataFrame) -> DataFrame:
+    """Share of each opening month's tickets still unsolved after so many full days.
+
+    Tickets not solved yet count as open up to the latest change in the table
+    (the Kaplan-Meier estimate), where plain handling times leave them out.
+    One row per month and day on which any were solved: ``at_risk`` counts
+    tickets open that long, ``open_share`` never rises. The running figures
+    see one row per month and day, however many tickets there are.
+    """
+    end = tickets.agg(F.max("modified_at")).scalar()
+    solved = F.col("status").isin(*DONE_STATUSES) & (F.col("solved_at") >= F.col("created_at"))
+    still_open = F.col("status").isin(*OPEN_STATUSES) & (F.col("created_at") <= F.col("end"))
+    until = F.when(solved, F.col("solved_at")).when(still_open, F.col("end"))
+    ages = tickets.withColumn("end", end).select(
+        P.month_start(F.to_date("created_at")).alias("month_start"),
+        F.floor(seconds_between(F.col("created_at"), until) / 86_400).cast("int").alias("day"),
+        F.when(solved, 1).otherwise(0).alias("solved"),
+    )
+    counts = ages.where("day is not null").groupBy("month_start", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("solved").alias("solved"))
+    month = Window.partitionBy("month_start")
+    curve = counts.withColumn("at_risk", F.sum("n").over(month.orderBy(F.desc("day"))))
+    left = F.product(1 - F.col("solved") / F.col("at_risk")).over(month.orderBy("day"))
+    return curve.withColumn("open_share", left).where("solved > 0").select("month_start", "day", "at_risk", "solved", "open_share")

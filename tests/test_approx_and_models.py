@@ -171,3 +171,25 @@ def test_solve_time_model_learns_what_hours_depend_on(spark):
     got = {r.ticket_id: r.predicted_hours for r in solve_time_model(spark.createDataFrame(rows, schema)).collect()}
     assert got.keys() == {r[0] for r in rows if r[2] >= dt.datetime(2025, 1, 1)}
     assert min(h for i, h in got.items() if i % 2 == 0) > 40 > 6 > max(h for i, h in got.items() if i % 2)
+
+
+@pytest.mark.parametrize("people", [500, 2000])
+def test_solve_time_model_learns_creators_with_few_tickets(spark, tmp_path, people):
+    """Made-up tickets that take about 2 or 40 hours, depending on who files them."""
+    from deskpulse.plans.models import predict_hours, solve_time_model
+
+    chance = np.random.default_rng(7)
+    rows = []
+    for i, who in enumerate(chance.integers(0, people, 10_000).tolist()):
+        start = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=75 * i)
+        hours = (2 if who % 2 else 40) * float(chance.uniform(0.8, 1.25))
+        rows.append((i, f"Case {i % 13}", start, start + dt.timedelta(hours=hours), None, 5, who, 1))
+    schema = "ticket_id long, title string, created_at timestamp_ntz, solved_at timestamp_ntz, modified_at timestamp_ntz, status int, creator_id long, last_updater_id long"
+    tickets = spark.createDataFrame(rows, schema)
+    got = {r.ticket_id: r.predicted_hours for r in solve_time_model(tickets, model_path=str(tmp_path / "m")).collect()}
+    hours = {r[0]: (r[3] - r[2]).total_seconds() / 3600 for r in rows}
+    actual = np.array([hours[i] for i in got])
+    middle = np.median([h for i, h in hours.items() if i not in got])
+    assert _log_error(np.array(list(got.values())), actual) < 0.6 * _log_error(np.full(len(got), middle), actual)
+    again = {r.ticket_id: r.predicted_hours for r in predict_hours(tickets, str(tmp_path / "m")).collect()}
+    assert {i: again[i] for i in got} == got
