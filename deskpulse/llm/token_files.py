@@ -31,6 +31,8 @@ from deskpulse.plans.storage import run_folder, staged
 
 _MAGIC, _HEAD = b"TIDS", struct.Struct("<4s6Q")
 _EVERY = 256
+#: Most ids of a file, at up to four bytes each. It is read back whole, which Spark can do with up to 2 GB.
+FILE_IDS = 1 << 26
 _TOP = struct.Struct("<qQQQ")
 
 
@@ -84,33 +86,43 @@ class EliasFano:
         return self._value(np.arange(self.n), places)
 
 
-def _pack_shard(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    names, lengths, parts, width = [], [], [], 2
+def _pack_shards(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, file_ids: int) -> Iterator[pa.RecordBatch]:
+    names, lengths, parts = [], [], []
+    shard = TaskContext.get().partitionId() << 32
+
+    def packed() -> pa.RecordBatch:
+        width = 2 if all(p.max() <= 0xFFFF for p in parts) else 4
+        known = [n for n in names if n is not None]
+        ends, ids = EliasFano.pack(np.cumsum(lengths)), EliasFano.pack(np.array(known, np.int64))
+        head = _HEAD.pack(_MAGIC, shard, len(names), len(names) - len(known), width, len(ends), len(ids))
+        content = b"".join([head, ends, ids, *(p.astype(f"<u{width}").tobytes() for p in parts)])
+        return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["shard"])
+
+    held = 0
     for batch in batches:
         for name, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             ids = np.append(encode(text.as_py(), tokenizer), np.uint32(end_id))
-            if width == 2 and ids.max() > 0xFFFF:
-                parts, width = [np.frombuffer(p, "<u2").astype("<u4").tobytes() for p in parts], 4
+            if names and held + len(ids) > file_ids:
+                yield packed()
+                names, lengths, parts, held, shard = [], [], [], 0, shard + 1
             names.append(name)
             lengths.append(len(ids))
-            parts.append(ids.astype(f"<u{width}").tobytes())
+            parts.append(ids.astype("<u2") if ids.max() <= 0xFFFF else ids)
+            held += len(ids)
     if names:
-        known = [n for n in names if n is not None]
-        ends, ids = EliasFano.pack(np.cumsum(lengths)), EliasFano.pack(np.array(known, np.int64))
-        head = _HEAD.pack(_MAGIC, TaskContext.get().partitionId(), len(names), len(names) - len(known), width, len(ends), len(ids))
-        yield pa.RecordBatch.from_arrays([pa.array([b"".join([head, ends, ids, *parts])], pa.binary())], ["shard"])
+        yield packed()
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, file_ids: int = FILE_IDS) -> None:
     """Write all documents to new folder ``path``, by rising ``doc_id`` (nulls first).
 
-    Every text (null: empty) is followed by ``end_id``. A file holds one
-    partition of the sorted documents; Spark sizes the partitions.
+    Every text (null: empty) is followed by ``end_id``. A file holds up to
+    ``file_ids`` ids, or one longer document.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    shards = ordered.mapInArrow(lambda it: _pack_shard(it, tokenizer, end_id), "shard binary")
-    write_bytes(shards, "shard", path)
+    shards = ordered.mapInArrow(lambda it: _pack_shards(it, tokenizer, end_id, file_ids), "shard binary")
+    write_bytes(shards, "shard", path, maxRecordsPerFile=1)
 
 
 def unpack(content: bytes) -> tuple[int, list[int | None], EliasFano, np.ndarray]:

@@ -64,6 +64,19 @@ def test_token_files_hold_every_document_in_order(spark, folder):
     assert known == sorted(known)
 
 
+def test_token_files_stay_small(spark, odd_documents, tmp_path):
+    path, vocabulary = f"file://{tmp_path}/ids", vocabulary_file("byte_bpe_50k.json")
+    token_files.write_token_files(odd_documents.coalesce(1), path, vocabulary, file_ids=500)
+    files = [token_files.unpack(f.read_bytes()) for f in (tmp_path / "ids").glob("part-*")]
+    assert len(files) > 20 and all(len(ids) <= 500 or len(names) == 1 for _, names, _, ids in files)
+    found = sorted(token_files.read_token_files(spark, path).collect(), key=lambda r: r.start)
+    want = Counter((r.doc_id, zlib.crc32(ids_of(r.text).tobytes())) for r in odd_documents.select("doc_id", "text").collect())
+    assert Counter((r.doc_id, r.ids_crc32) for r in found) == want
+    assert [r.start for r in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
+    known = [r.doc_id for r in found if r.doc_id is not None]
+    assert known == sorted(known)
+
+
 @pytest.mark.parametrize("values", [[], [7], [-5, -5, 0, 1 << 40], list(range(1000)), sorted(np.random.default_rng(0).integers(0, 1 << 33, 2000).tolist())])
 def test_elias_fano_returns_every_entry(values):
     packed = token_files.EliasFano(token_files.EliasFano.pack(np.array(values, np.int64)))
