@@ -10,8 +10,8 @@ from deskpulse.operators.tickets import solved_in_order
 
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketch, as a power of two: 0.8% standard deviation.
+DISTINCT_LG_REGISTERS = 14
 
 
 def handling_time_quantiles(tickets: DataFrame) -> DataFrame:
@@ -39,7 +39,11 @@ def handling_time_quantiles(tickets: DataFrame) -> DataFrame:
 
 def distinct_requesters_approx(tickets: DataFrame, users: DataFrame) -> DataFrame:
     """Per month of last change and last updater: tickets, and an estimate of
-    how many different accounts filed them (HyperLogLog++, 1% deviation)."""
+    how many different accounts filed them (HyperLogLog, 0.8% deviation).
+
+    Most accounts change few tickets in a month. Their sketches hold just the
+    values seen, and only those of busy accounts grow to all registers.
+    """
     per_user = (
         tickets.where(F.col("modified_at").isNotNull())
         .groupBy(
@@ -48,7 +52,7 @@ def distinct_requesters_approx(tickets: DataFrame, users: DataFrame) -> DataFram
         )
         .agg(
             F.count(F.lit(1)).alias("tickets"),
-            F.approx_count_distinct("creator_id", DISTINCT_RSD).alias("requesters"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("creator_id", DISTINCT_LG_REGISTERS)).alias("requesters"),
         )
     )
     return per_user.join(users.select("user_id"), "user_id").select("month_start", "user_id", "tickets", "requesters")

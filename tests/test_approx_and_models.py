@@ -69,6 +69,12 @@ def test_distinct_requesters_within_five_percent(spark, data_root, scale):
         assert abs(got[key][1] - d) <= math.ceil(0.05 * d), (key, got[key], d)
 
 
+def test_distinct_requesters_sketches_grow_with_their_values(spark, data_root):
+    """A sketch with all registers from the start takes 13 KB for each account and month, however few tickets it has."""
+    plan = jobs.distinct_requesters_approx(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_busiest_updaters_thresholds_and_counts(spark, data_root, scale):
     folder = _folder(data_root, scale)
