@@ -21,5 +21,6 @@ def title_normal_form(title: Column) -> Column:
 
 def title_terms(title: Column) -> Column:
     """Distinct lower-case words of a subject, at least two characters long."""
-    pieces = F.split(F.lower(title), _NON_WORD)
+    # replacing keeps its compiled pattern from row to row, splitting on a pattern does not
+    pieces = F.split(F.regexp_replace(F.lower(title), _NON_WORD, " "), " ")
     return F.array_distinct(F.filter(pieces, lambda p: F.char_length(p) >= MIN_TERM_LENGTH))

@@ -17,6 +17,7 @@ from deskpulse.functions import periods as P
 from deskpulse.functions.clock import seconds_between, wall_seconds
 from deskpulse.functions.text import title_normal_form, title_terms
 from deskpulse.operators.ordering import top_k_per_group
+from deskpulse.plans.storage import staged
 
 
 def _bucket(ts: str, width_seconds: int):
@@ -65,6 +66,68 @@ def similar_ticket_titles(tickets: DataFrame, threshold: float = 0.8, max_days:
     """Pairs from the same creator, opened at most ``max_days`` apart, whose
     subject term sets have Jaccard similarity of at least ``threshold``.
 
+    Every qualifying pair is found. A short subject can only be similar to one
+    with the same terms or one term less, so such pairs meet on the whole set
+    of the smaller one. Longer subjects (from nine terms at 0.8) meet on their
+    rarest terms and are compared term by term.
+    """
+    subjects = staged(
+        tickets.where(F.col("creator_id").isNotNull() & F.col("created_at").isNotNull())
+        .withColumn("terms", title_terms(F.col("title")))
+        .select(
+            "ticket_id",
+            "creator_id",
+            wall_seconds(F.col("created_at")).alias("at"),
+            "terms",
+            F.size("terms").alias("n"),
+            F.aggregate("terms", F.lit(0).cast("long"), lambda name, t: name.bitwiseXOR(F.xxhash64(t))).alias("name"),
+        ),
+        "subject_terms",
+    ).where("n > 0")
+    width, longest = max_days * 86400, short_size(threshold)
+    short = _pairs_one_term_apart(subjects.where(F.col("n") <= longest), threshold, width)
+    first_long = math.ceil((longest + 1) * threshold - 1e-9)  # terms of the smallest set that a longer one can be similar to
+    return short.unionByName(_pairs_by_rare_terms(subjects.where(F.col("n") >= first_long), threshold, width, longest))
+
+
+def short_size(threshold: float, most: int = 64) -> int:
+    """Up to how many terms two similar sets are equal or differ by one term that only the larger has."""
+
+    def within_one(n: int) -> bool:
+        sizes = range(math.ceil(n * threshold - 1e-9), n + 1)
+        return sizes[0] >= max(n - 1, 1) and all(math.ceil((n + m) * threshold / (1 + threshold) - 1e-9) == m for m in sizes)
+
+    return next((n for n in range(most) if not within_one(n + 1)), most)
+
+
+def _pairs_one_term_apart(subjects: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Similar pairs of sets of which the smaller lies within the larger and lacks one term at most.
+
+    The name of a set is the exclusive or of its terms' 64-bit hashes, so that
+    taking one out gives the name of the set without that term. Only names are
+    moved. Two sets of one creator and time have the same name by chance once
+    in 2^64 pairs.
+    """
+    placed = subjects.withColumn("bucket", F.floor(F.col("at") / width).cast("int"))
+    columns = ["ticket_id", "creator_id", "at", "n", "bucket"]
+    without_one = F.when(
+        F.col("n") - 1 >= F.col("n") * threshold - 1e-9, F.transform("terms", lambda t: F.col("name").bitwiseXOR(F.xxhash64(t)))
+    ).otherwise(F.array().cast("array<bigint>"))
+    a = placed.select(*columns, F.explode(F.concat(F.array("name"), without_one)).alias("name")).alias("a")
+    b = _neighbours(placed.select(*columns, "name"), "bucket").alias("b")
+    larger = (F.col("a.n") > F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.ticket_id") < F.col("b.ticket_id")))
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("creator_id", "bucket", "name")]
+    pairs = a.join(b, [*same, larger, F.abs(F.col("a.at") - F.col("b.at")) <= width])
+    return pairs.select(
+        F.least("a.ticket_id", "b.ticket_id").alias("first_id"),
+        F.greatest("a.ticket_id", "b.ticket_id").alias("second_id"),
+        (F.col("b.n") / F.col("a.n")).alias("jaccard"),
+    )
+
+
+def _pairs_by_rare_terms(subjects: DataFrame, threshold: float, width: int, longest: int) -> DataFrame:
+    """Similar pairs of which the larger set has more than ``longest`` terms.
+
     Candidates come from prefix filtering, which finds every qualifying
     pair. Each term set is ordered from the rarest term. A pair is looked
     at from its larger set (the smaller ticket id among equal sizes): if
@@ -72,40 +135,27 @@ def similar_ticket_titles(tickets: DataFrame, threshold: float = 0.8, max_days:
     >= t, they share a term among the first |x| - ceil(t |x|) + 1 terms of
     ``x`` (its probe prefix) and the first |y| - ceil(2t / (1 + t) |y|) + 1
     terms of ``y`` (its index prefix), since their overlap is at least
-    both t |x| and 2t / (1 + t) |y|. The index prefix is short (one term
-    for up to eight terms at t = 0.8) and starts with the rarest term, so
-    few tickets meet. Tickets meet only on such shared terms within the
-    same creator and neighbouring time buckets; a pair sharing several is
-    kept at the rarest, so every pair is produced once, and the ordered
-    term sets travel with the candidates to be checked exactly.
+    both t |x| and 2t / (1 + t) |y|. The index prefix is short and starts
+    with the rarest term, so few tickets meet. Tickets meet only on such
+    shared terms within the same creator and neighbouring time buckets; a
+    pair sharing several is kept at the rarest, so every pair is produced
+    once, and the ordered term sets travel with the candidates to be
+    checked exactly.
     """
-    width = max_days * 86400
-    exploded = tickets.where(F.col("creator_id").isNotNull() & F.col("created_at").isNotNull()).select(
-        "ticket_id",
-        "creator_id",
-        "created_at",
-        _bucket("created_at", width).alias("bucket"),
-        F.explode(title_terms(F.col("title"))).alias("term"),
-    )
+    keys = ["ticket_id", "creator_id", "at", "n"]
+    exploded = subjects.select(*keys, F.explode("terms").alias("term"))
     rarity = exploded.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    ordered = (
+    ordered = staged(
         exploded.join(rarity, "term")
-        .groupBy("ticket_id", "creator_id", "created_at", "bucket")
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("df", "term"))).alias("ranked"))
-        .select(
-            "ticket_id",
-            "creator_id",
-            "created_at",
-            "bucket",
-            F.transform("ranked", lambda x: x["term"]).alias("terms"),
-        )
-        .withColumn("n", F.size("terms"))
-        .checkpoint()
+        .select(*keys, F.floor(F.col("at") / width).alias("bucket"), F.transform("ranked", lambda x: x["term"]).alias("terms")),
+        "ranked_terms",
     )
     n = F.col("n")
     probe_len = (n - F.ceil(n * F.lit(threshold) - F.lit(1e-9)) + 1).cast("int")
     index_len = (n - F.ceil(n * F.lit(2 * threshold / (1 + threshold)) - F.lit(1e-9)) + 1).cast("int")
-    probe = ordered.withColumn("prefix", F.slice("terms", 1, probe_len)).withColumn("term", F.explode("prefix"))
+    probe = ordered.where(n > longest).withColumn("prefix", F.slice("terms", 1, probe_len)).withColumn("term", F.explode("prefix"))
     index = ordered.withColumn("prefix", F.slice("terms", 1, index_len)).withColumn("term", F.explode("prefix"))
     a = probe.alias("a")
     b = _neighbours(index, "bucket").alias("b")
@@ -117,7 +167,7 @@ def similar_ticket_titles(tickets: DataFrame, threshold: float = 0.8, max_days:
         & (F.col("a.bucket") == F.col("b.bucket"))
         & larger,
     ).where(
-        (F.abs(seconds_between(F.col("a.created_at"), F.col("b.created_at"))) <= width)
+        (F.abs(F.col("a.at") - F.col("b.at")) <= width)
         & (F.col("b.n") >= F.col("a.n") * F.lit(threshold) - F.lit(1e-9))
         & (F.element_at(F.array_intersect("a.prefix", "b.prefix"), 1) == F.col("a.term"))
     )

@@ -75,3 +75,13 @@ def test_similar_titles_match_all_pairs(spark, seed, threshold):
 def test_prefix_lengths():
     assert [D.required_prefix(n, 0.8) for n in (1, 4, 5, 6, 10)] == [1, 1, 2, 2, 3]
     assert [D.index_prefix(n, 0.8) for n in (1, 5, 8, 9, 10)] == [1, 1, 1, 2, 2]
+
+
+def test_short_sets_differ_by_one_term_at_most():
+    assert [D.short_size(t) for t in (0.5, 0.8, 1.0)] == [2, 8, 64]
+
+
+def test_short_subjects_meet_on_all_their_terms(spark):
+    df = spark.createDataFrame(_tickets(4), schemas.TICKETS)
+    joins = [line for line in D.similar_ticket_titles(df)._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert len(joins) == 2 and sum("(name#" in line for line in joins) == 1
