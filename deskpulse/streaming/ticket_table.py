@@ -1,10 +1,11 @@
 """A ticket table keyed by ticket number that streams can write to.
 
-Tickets lie in buckets by a hash of their number. A batch writes anew only the
-buckets that hold one of its tickets, into a folder of its own, and then adds
-them to the list of commits. Readers take each bucket's last committed folder,
-so a table read never grows with old versions, and what a stopped batch left
-behind is never read. A batch that comes again after its commit changes nothing.
+Tickets lie in buckets by a hash of their number. A batch writes its versions
+into a folder of its own, by bucket, and then adds them to the list of commits.
+Readers take each ticket's latest version from the committed folders, so what a
+stopped batch left behind is never read. Once a bucket has ``MOST_FOLDERS``, the
+next batch writes it anew without the old versions, so reads stay bounded. A
+batch that comes again after its commit changes nothing.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.plans.storage import read_if_exists
 from deskpulse.sources import schemas
 
-COMMITS_SCHEMA = "batch long, bucket int, buckets int, folder string"
+#: ``whole``: the folder replaces the bucket's earlier ones (null: it does).
+COMMITS_SCHEMA = "batch long, bucket int, buckets int, folder string, whole boolean"
+MOST_FOLDERS = 16
 _COLUMNS = schemas.TICKETS.fieldNames()
 
 
@@ -29,7 +32,7 @@ def version_rank() -> Column:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per ticket: its latest version."""
-    return versions.groupBy("ticket_id").agg(F.max_by(F.struct(*_COLUMNS), version_rank()).alias("v")).select("v.*")
+    return versions.groupBy("ticket_id").agg(F.max(version_rank()).alias("v")).select("v.row.*")
 
 
 class TicketTable:
@@ -46,11 +49,15 @@ class TicketTable:
         """Whether ``batch`` has been committed."""
         return not self._commits().where(F.col("batch") == batch).isEmpty()
 
-    def _folders(self) -> dict[int, str]:
-        """The last committed folder of each bucket: one row for each is collected."""
-        last = self._commits().groupBy("bucket", "buckets").agg(F.max_by("folder", "batch").alias("folder")).collect()
-        self.buckets = last[0].buckets if last else self.buckets
-        return {r.bucket: os.path.join(self.path, "data", r.folder, f"bucket={r.bucket}") for r in last}
+    def _folders(self) -> dict[int, list[str]]:
+        """The folders of each bucket that hold its versions: at most ``MOST_FOLDERS`` rows for each are collected."""
+        replaced = F.max(F.when(F.coalesce("whole", F.lit(True)), F.col("batch"))).over(Window.partitionBy("bucket"))
+        live = self._commits().withColumn("since", replaced).where("since is null or batch >= since").collect()
+        self.buckets = live[0].buckets if live else self.buckets
+        out: dict[int, list[str]] = {}
+        for r in live:
+            out.setdefault(r.bucket, []).append(os.path.join(self.path, "data", r.folder, f"bucket={r.bucket}"))
+        return out
 
     def _read(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schemas.TICKETS).parquet(*folders) if folders else self.spark.createDataFrame([], schemas.TICKETS)
@@ -60,13 +67,13 @@ class TicketTable:
 
     def current(self) -> DataFrame:
         """The latest version of every ticket."""
-        return self._read(list(self._folders().values()))
+        return latest_versions(self._read([f for folders in self._folders().values() for f in folders]))
 
     def before(self, versions: DataFrame) -> DataFrame:
         """What the table holds of the tickets in ``versions``; reads their buckets only."""
         folders = self._folders()
-        tickets = self._read([folders[b] for b in self._touched(versions) if b in folders])
-        return tickets.join(versions.select("ticket_id").distinct(), "ticket_id", "left_semi").select(*_COLUMNS)
+        tickets = self._read([f for b in self._touched(versions) for f in folders.get(b, [])])
+        return latest_versions(tickets.join(versions.select("ticket_id"), "ticket_id", "left_semi"))
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("ticket_id"), F.lit(self.buckets)).cast("int").alias("bucket")
@@ -78,9 +85,16 @@ class TicketTable:
         folders, touched = self._folders(), self._touched(versions)
         if not touched:
             return
-        merged = versions.select(*_COLUMNS).unionByName(self._read([folders[b] for b in touched if b in folders]))
-        folder = f"{batch}-{uuid.uuid4().hex}"
-        written = latest_versions(merged).select("*", self._bucket()).hint("rebalance", "bucket")
-        written.write.partitionBy("bucket").parquet(os.path.join(self.path, "data", folder))
-        rows = [(batch, b, self.buckets, folder) for b in touched]
+        full = [b for b in touched if len(folders.get(b, [])) >= MOST_FOLDERS]
+        placed, rows = versions.select(*_COLUMNS, self._bucket()), []
+        for buckets, whole in (([b for b in touched if b not in full], False), (full, True)):
+            if not buckets:
+                continue
+            written = placed.where(F.col("bucket").isin(buckets))
+            if whole:
+                merged = written.select(*_COLUMNS).unionByName(self._read([f for b in buckets for f in folders[b]]))
+                written = latest_versions(merged).select("*", self._bucket()).hint("rebalance", "bucket")
+            folder = f"{batch}-{uuid.uuid4().hex}"
+            written.write.partitionBy("bucket").parquet(os.path.join(self.path, "data", folder))
+            rows += [(batch, b, self.buckets, folder, whole) for b in buckets]
         self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(self.path, "commits"))

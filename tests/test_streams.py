@@ -6,7 +6,7 @@ import datetime as dt
 
 
 from deskpulse.sources import schemas
-from deskpulse.streaming import change_stream, week_counters
+from deskpulse.streaming import change_stream, ticket_table, week_counters
 from deskpulse.streaming.ticket_table import TicketTable
 
 FIRST, LATER = dt.datetime(2024, 1, 16, 9), dt.datetime(2024, 3, 6, 9)
@@ -55,3 +55,14 @@ def test_batches_write_only_their_buckets_and_count_once(spark, tmp_path):
     table.upsert(spark.createDataFrame([version(4, LATER, 5)], schemas.TICKETS), 1)  # a batch that comes again
     again = TicketTable(spark, str(tmp_path)).current()
     assert again.count() == 50 and [r.ticket_id for r in again.where("status = 5").collect()] == [3]
+
+
+def test_batches_write_their_own_versions_and_full_buckets_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ticket_table, "MOST_FOLDERS", 2)
+    table = TicketTable(spark, str(tmp_path), buckets=1)
+    rows = lambda batch: spark.read.parquet(*map(str, (tmp_path / "data").glob(f"{batch}-*"))).count()
+    table.upsert(spark.createDataFrame([version(i, FIRST, 1) for i in range(50)], schemas.TICKETS), 0)
+    for batch in range(1, 4):
+        table.upsert(spark.createDataFrame([version(batch, LATER, 5)], schemas.TICKETS), batch)
+    assert [rows(batch) for batch in range(4)] == [50, 1, 50, 1]
+    assert table.current().count() == 50 and {r.ticket_id for r in table.current().where("status = 5").collect()} == {1, 2, 3}
