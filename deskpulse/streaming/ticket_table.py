@@ -25,14 +25,10 @@ MOST_FOLDERS = 16
 _COLUMNS = schemas.TICKETS.fieldNames()
 
 
-def version_rank() -> Column:
-    """Order of versions: any ``modified_at`` beats none, later beats earlier; then by the other columns."""
-    return F.struct(F.col("modified_at").isNotNull().alias("has_time"), F.col("modified_at").alias("time"), F.struct(*_COLUMNS).alias("row"))
-
-
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per ticket: its latest version."""
-    return versions.groupBy("ticket_id").agg(F.max(version_rank()).alias("v")).select("v.row.*")
+    """One row per ticket: its latest version. Any ``modified_at`` beats none; equal ones are told apart by the other columns."""
+    rank = F.struct("modified_at", *(c for c in _COLUMNS if c not in ("ticket_id", "modified_at")))
+    return versions.groupBy("ticket_id").agg(F.max(rank).alias("v")).select("ticket_id", "v.*").select(*_COLUMNS)
 
 
 class TicketTable:
@@ -95,6 +91,6 @@ class TicketTable:
                 merged = written.select(*_COLUMNS).unionByName(self._read([f for b in buckets for f in folders[b]]))
                 written = latest_versions(merged).select("*", self._bucket()).hint("rebalance", "bucket")
             folder = f"{batch}-{uuid.uuid4().hex}"
-            written.write.partitionBy("bucket").parquet(os.path.join(self.path, "data", folder))
+            written.write.option("compression", "zstd").partitionBy("bucket").parquet(os.path.join(self.path, "data", folder))
             rows += [(batch, b, self.buckets, folder, whole) for b in buckets]
         self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(self.path, "commits"))
