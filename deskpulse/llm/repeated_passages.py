@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.llm import texts as T
@@ -35,6 +35,8 @@ from deskpulse.plans.storage import staged
 PIECE, CHUNK = 50, 1 << 19
 #: Bytes of a word's code.
 CODE = 5
+#: How many texts a task remembers, so as not to search copies of them again.
+SEEN = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -264,10 +266,15 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 8192, w
     names = ["text_a", "text_b", "measure", "key", "place", "end"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each anchor; one without key for each run that repeats itself."""
+        """A row for each anchor, with 0 as its end, and one for each run that repeats itself."""
+        seen: set[tuple[int, int]] = set()
         for batch in batches:
             rows, of, keys, places, ends = [], [], [], [], []
-            for i, text in enumerate(batch["text"]):
+            for i, (text, *name) in enumerate(zip(batch["text"], batch["text_a"].to_pylist(), batch["text_b"].to_pylist())):
+                if tuple(name) in seen:
+                    continue
+                if len(seen) < SEEN:
+                    seen.add(tuple(name))
                 whole = np.frombuffer(text.as_buffer() or b"", np.uint8)
                 for measure, (size, code) in enumerate(measures):
                     data = code(whole)
@@ -276,18 +283,21 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 8192, w
                         keep, spans = _thin_runs(place, key, size)
                         rows.append(np.full(int(keep.sum()) + len(spans), i))
                         of.append(np.full(len(rows[-1]), measure, np.int32))
-                        keys.append(pa.array(np.r_[key[keep].view(np.int64), np.zeros(len(spans), np.int64)], mask=np.r_[np.zeros(keep.sum(), bool), np.ones(len(spans), bool)]))
+                        keys.append(np.r_[key[keep].view(np.int64), np.full(len(spans), name[0], np.int64)])
                         places.append(np.r_[place[keep], np.array([a for a, _ in spans], np.int64)])
                         ends.append(np.r_[np.zeros(keep.sum(), np.int64), np.array([b for _, b in spans], np.int64)])
             if rows:
                 both = batch.select(["text_a", "text_b"]).take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays([*both.columns, pa.array(np.concatenate(of)), pa.concat_arrays(keys), pa.array(np.concatenate(places)), pa.array(np.concatenate(ends))], names)
-
-    # copies of a text count once here
-    found = staged(texts.select("text_a", "text_b", "text").mapInArrow(find, schema).distinct(), "anchors")
-    marks = found.filter("key is not null")
-    crowds = marks.groupBy("measure", "key").count().filter("count > 1").select("measure", "key", F.ceil(F.col("count") / group_rows).cast("int").alias("parts"))
-    wanted = marks.join(crowds, ["measure", "key"]).groupBy("text_a", "text_b").agg(F.collect_list(F.struct("measure", "key", "place", "parts")).alias("marks"))
+                yield pa.RecordBatch.from_arrays([*both.columns, *(pa.array(np.concatenate(c)) for c in (of, keys, places, ends))], names)
+
+    # All rows of an anchor move once, to one place: there copies of a text fall together, and anchors with one place are dropped.
+    anchor = ["measure", "key", "end"]
+    once = texts.select("text_a", "text_b", "text").mapInArrow(find, schema).repartition(*anchor).distinct()
+    counted = once.withColumn("count", F.count("*").over(Window.partitionBy(*anchor)))
+    found = staged(counted.filter("count > 1 or end > 0"), "anchors")
+    parts = F.ceil(F.col("count") / group_rows).cast("int").alias("parts")
+    marks = found.filter("end = 0").select("text_a", "text_b", F.struct("measure", "key", "place", parts).alias("mark"))
+    wanted = marks.groupBy("text_a", "text_b").agg(F.collect_list("mark").alias("marks"))
     copies = texts.groupBy("text_a", "text_b").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
     chosen = wanted.join(copies, ["text_a", "text_b"]).alias("w")
     one = texts.alias("t").join(
@@ -317,7 +327,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 8192, w
     ordered = places.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "right")
     lengths = [size for size, _ in measures]
     repeats = ordered.mapInArrow(lambda it: _scan(it, lengths), "text_a long, text_b long, measure int, start long, end long")
-    alone = found.filter("key is null").select("text_a", "text_b", "measure", F.col("place").alias("start"), "end")
+    alone = found.filter("end > 0").select("text_a", "text_b", "measure", F.col("place").alias("start"), "end")
     lists = [F.collect_list(F.when(F.col("measure") == i, F.struct("start", "end"))).alias(name) for i, name in zip(range(len(measures)), ("spans", "word_spans"))]
     spans = repeats.union(alone).groupBy("text_a", "text_b").agg(*lists)
     return copies.drop("doc_id").join(spans, ["text_a", "text_b"], "left").filter("copies > 1 or spans is not null")

@@ -90,6 +90,19 @@ def test_repeats_with_split_anchors(spark, group_rows):
     assert got == {name: (removed, runs) for name, _, removed, runs, _ in plain.repeats(texts)}
 
 
+def test_only_anchors_that_occur_again_are_kept(spark, monkeypatch):
+    kept = {}
+    staged = repeated_passages.staged
+    monkeypatch.setattr(repeated_passages, "staged", lambda df, name: kept.setdefault(name, staged(df, name)))
+    chance = np.random.default_rng(3)
+    prose = lambda n: " ".join(map(str, chance.integers(0, 10**9, n)))  # made up for the test
+    shared, copied = prose(60), prose(500)
+    texts = [*(f"{prose(500)} {shared} {prose(500)}" for _ in range(4)), prose(500), copied, copied]
+    repeated_passages.repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), 400)
+    anchors = kept["anchors"].groupBy("measure", "key").count().collect()
+    assert anchors and {r["count"] for r in anchors} == {4}
+
+
 def test_passages_of_over_fifty_words_are_dropped(spark):
     """Texts made up for the test: 51 short words are shared, with other blanks between, and 50 others."""
     own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
