@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deskpulse.plans.storage import read_if_exists
 from deskpulse.sources import schemas
@@ -22,20 +23,22 @@ from deskpulse.sources import schemas
 #: ``whole``: the folder replaces the bucket's earlier ones (null: it does).
 COMMITS_SCHEMA = "batch long, bucket int, buckets int, folder string, whole boolean"
 MOST_FOLDERS = 16
-_COLUMNS = schemas.TICKETS.fieldNames()
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per ticket: its latest version. Any ``modified_at`` beats none; equal ones are told apart by the other columns."""
-    rank = F.struct("modified_at", *(c for c in _COLUMNS if c not in ("ticket_id", "modified_at")))
-    return versions.groupBy("ticket_id").agg(F.max(rank).alias("v")).select("ticket_id", "v.*").select(*_COLUMNS)
+    rank = F.struct("modified_at", *(c for c in versions.columns if c not in ("ticket_id", "modified_at")))
+    return versions.groupBy("ticket_id").agg(F.max(rank).alias("v")).select("ticket_id", "v.*").select(*versions.columns)
 
 
 class TicketTable:
-    """The table at ``path``. ``buckets`` holds for a new table; one that exists keeps its own number."""
+    """The table at ``path``. ``buckets`` holds for a new table; one that exists keeps its own number.
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.spark, self.path, self.buckets = spark, path, buckets
+    ``schema`` may leave out columns of the tickets that nobody reads from this table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16, schema: StructType = schemas.TICKETS):
+        self.spark, self.path, self.buckets, self.schema = spark, path, buckets, schema
 
     def _commits(self) -> DataFrame:
         commits = read_if_exists(self.spark, os.path.join(self.path, "commits"), COMMITS_SCHEMA)
@@ -56,7 +59,7 @@ class TicketTable:
         return out
 
     def _read(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schemas.TICKETS).parquet(*folders) if folders else self.spark.createDataFrame([], schemas.TICKETS)
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
     def _touched(self, versions: DataFrame) -> list[int]:
         return [r[0] for r in versions.select(self._bucket()).distinct().collect()]
@@ -82,13 +85,13 @@ class TicketTable:
         if not touched:
             return
         full = [b for b in touched if len(folders.get(b, [])) >= MOST_FOLDERS]
-        placed, rows = versions.select(*_COLUMNS, self._bucket()), []
+        placed, rows = versions.select(*self.schema.names, self._bucket()), []
         for buckets, whole in (([b for b in touched if b not in full], False), (full, True)):
             if not buckets:
                 continue
             written = placed.where(F.col("bucket").isin(buckets))
             if whole:
-                merged = written.select(*_COLUMNS).unionByName(self._read([f for b in buckets for f in folders[b]]))
+                merged = written.select(*self.schema.names).unionByName(self._read([f for b in buckets for f in folders[b]]))
                 written = latest_versions(merged).select("*", self._bucket()).hint("rebalance", "bucket")
             folder = f"{batch}-{uuid.uuid4().hex}"
             written.write.option("compression", "zstd").partitionBy("bucket").parquet(os.path.join(self.path, "data", folder))

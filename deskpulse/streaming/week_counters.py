@@ -6,7 +6,7 @@ version of it arrives, it moves: what it added to its old week and account is
 taken off again, however long ago that was.
 
 To know what a ticket added, the stream keeps the latest version of every ticket
-in a keyed table. Each micro-batch compares its tickets with that table, writes
+in a keyed table, with the columns that the counters read. Each micro-batch compares its tickets with that table, writes
 the differences of the counters as its own partition ``batch=<id>``, and then
 merges its tickets. A batch stopped in between finds the table unchanged and
 writes the same differences again; one that comes again later changes nothing.
@@ -20,13 +20,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from deskpulse.functions import periods as P
 from deskpulse.functions.labels import COUNTERS
 from deskpulse.operators.activity import counter_columns
 from deskpulse.sources import schemas
 from deskpulse.functions.clock import whole_seconds
-from deskpulse.streaming.ticket_table import TicketTable, latest_versions
+from deskpulse.streaming.ticket_table import TicketTable
+
+#: What the counters need of a ticket: all but its title, which is most of its bytes.
+COUNTED = StructType([f for f in schemas.TICKETS if f.name != "title"])
+
 
 def read_ticket_files(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Ticket files under ``source`` as a stream, with the declared schema."""
@@ -42,12 +47,17 @@ def read_ticket_files(spark: SparkSession, source: str, files_per_batch: int | N
     )
 
 
-def counter_differences(before: DataFrame, after: DataFrame, users: DataFrame) -> DataFrame:
-    """What the counters per working week and account with a users row gain from ``before`` to ``after``."""
-    day = F.to_date("modified_at")
-    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+def counter_differences(before: DataFrame, batch: DataFrame, users: DataFrame) -> DataFrame:
+    """What the counters per working week and account with a users row gain when ``batch`` arrives after ``before``."""
+    rest = [c for c in COUNTED.names if c not in ("ticket_id", "modified_at")]
+    rank, day = F.struct("modified_at", *rest), F.to_date("modified_at")
+    both = before.withColumn("old", F.lit(True)).unionByName(batch.withColumn("old", F.lit(False)))
+    tickets = both.groupBy("ticket_id").agg(F.max(F.when(F.col("old"), rank)).alias("was"), F.max(rank).alias("now"))
+    moved = tickets.where(~F.col("was").eqNullSafe(F.col("now")))
+    signed = moved.select(F.explode(F.array(F.struct(F.lit(-1).alias("sign"), F.col("was").alias("v")), F.struct(F.lit(1).alias("sign"), F.col("now").alias("v")))).alias("s"))
     weekly = (
-        signed.where(F.col("modified_at").isNotNull())
+        signed.select("s.sign", "s.v.*")
+        .where(F.col("modified_at").isNotNull())
         .withColumns({"period_start": P.week_start(day), "period_end": P.week_end(day)})
         .where(F.col("modified_at") <= F.col("period_end"))
     )
@@ -66,14 +76,12 @@ def start_week_counters(
     """Start keeping the counter table at ``table`` current."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        known = TicketTable(batch.sparkSession, os.path.join(table, "tickets"))
+        known = TicketTable(batch.sparkSession, os.path.join(table, "tickets"), schema=COUNTED)
         if known.has(batch_id):
             return
-        batch = batch.persist()
-        before = known.before(batch)
-        after = latest_versions(before.unionByName(batch))
+        batch = batch.select(*COUNTED.names).persist()
         (
-            counter_differences(before, after, users)
+            counter_differences(known.before(batch), batch, users)
             .withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

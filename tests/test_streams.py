@@ -37,6 +37,15 @@ def test_changed_tickets_move_to_their_new_week_and_account(spark, tmp_path):
     assert counters() == {("2024-01-15", 7): (1, 1, 0, 1, 0), ("2024-01-15", 8): (0, 1, 0, 1, 0), ("2024-03-04", 7): (0, 2, 0, 0, 2)}
 
 
+def test_counters_keep_no_titles(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / name) for name in ("source", "table", "checkpoint"))
+    users = spark.createDataFrame([(7, "A", "a")], schemas.USERS)
+    spark.createDataFrame(WAVES[0], schemas.TICKETS).write.parquet(source)
+    week_counters.start_week_counters(week_counters.read_ticket_files(spark, source), users, table, checkpoint).awaitTermination()
+    kept = spark.read.parquet(*map(str, (tmp_path / "table" / "tickets" / "data").glob("*")))
+    assert kept.count() == 4 and set(kept.columns) == set(schemas.TICKETS.names) - {"title"} | {"bucket"}
+
+
 def test_latest_version_stays_whatever_the_order(spark, tmp_path):
     source, table, checkpoint = (str(tmp_path / name) for name in ("source", "table", "checkpoint"))
     for wave in WAVES:
