@@ -15,9 +15,9 @@ word is coded once, and the documents add up the costs of their words.
 Every context counts, however rare, so the trie grows with the corpus and is
 never in one place. It is cut by the last three bytes of the contexts: whatever
 the cost of a byte depends on has the same ending, but for the contexts of up to
-two bytes, whose number has a bound and which go to every worker. What many words
-need, and the costs of the words that hold a fixed share of all tokens, also go to
-every worker; the rest, which has no hot keys, meets its costs in a join.
+two bytes, whose number has a bound and which go to every worker. A fixed number
+of the bytes that most words need, and of the most frequent words, also go to every
+worker with their costs; the rest, which has no hot keys, meets its costs in a join.
 
 A text also adapts to itself: a word it has used before gets likelier with each
 use. The trie's probability then counts as a number of words seen in advance,
@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import product
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,8 @@ DEPTH = 5
 SHORT = 2
 #: How many of a text's words weigh as much as what was learned: in texts that repeat themselves, and in others.
 OWN = (100.0, 1600.0)
+#: Texts that a task holds as counted words at once.
+TEXTS = 512
 _END = b""  # the token that ends every text; no word is empty
 
 
@@ -73,18 +75,18 @@ def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(words)), sizes), data[1:].astype(np.int64), context
 
 
-def repeat_gain(log_expected, times, log=np.log):
+def repeat_gain(log_expected: np.ndarray, times: np.ndarray) -> np.ndarray:
     """log10 of what ``times`` uses gain over as many first uses.
 
     With ``expected`` uses in advance, given as log10 since it may be tiny,
-    that is the sum of log10(1 + j / expected) for 0 < j < times. Takes
-    arrays, or columns together with their ``log``.
+    that is the sum of log10(1 + j / expected) for 0 < j < times.
     """
     expected = 10.0**log_expected
 
     def log_gamma(x):  # Stirling's series, from 8 on
         z = x + 8
-        return (z - 0.5) * log(z) - z + 1 / (12 * z) - 1 / (360 * z * z * z) - sum(log(x + i) for i in range(8))
+        below = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6) * (x + 7)
+        return (z - 0.5) * np.log(z) - z + 1 / (12 * z) - 1 / (360 * z * z * z) - np.log(below)
 
     return (log_gamma(expected + times) - log_gamma(expected + 1)) / float(np.log(10)) - (times - 1) * log_expected
 
@@ -182,6 +184,29 @@ def _levels(context: np.ndarray, byte: np.ndarray, n: np.ndarray, depths: range)
     return _added(keys, times) if sum(map(len, times)) else (keys[0], times[0])
 
 
+def _largest(table: DataFrame, column: str, most: int) -> Column:
+    """Whether ``column`` is among the largest of the table: at most ``most`` rows, and not many fewer."""
+    steps = table.filter(F.col(column) > 0).groupBy(F.floor(F.log2(column) * 16).alias("step"))
+    least = None
+    for step in steps.agg(F.count("*").alias("n"), F.min(column).alias("least")).orderBy(F.desc("step")).collect():
+        most -= step.n
+        if most < 0:
+            break
+        least = step.least
+    return F.lit(False) if least is None else F.col(column) >= least
+
+
+def _lists(of: np.ndarray, n: int, **columns: pa.Array) -> pa.ListArray:
+    """``n`` lists of structs; ``of`` says in ascending order which list each struct belongs to."""
+    ends = np.cumsum(np.bincount(of, minlength=n))
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.StructArray.from_arrays(list(columns.values()), list(columns)))
+
+
+def _sums(of: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """``n`` rows with the sums of the rows of ``values`` that belong to each."""
+    return np.stack([np.bincount(of, column, n) for column in values.T], axis=1)
+
+
 def _matrix(table: pa.Table, names: list[str]) -> np.ndarray:
     return np.stack([table[c].to_numpy() for c in names], axis=1)
 
@@ -254,41 +279,36 @@ def byte_costs(words: DataFrame, kinds: int) -> DataFrame:
 def word_costs(counts: DataFrame, kinds: int, common_bytes: int = 1 << 17) -> DataFrame:
     """``word, c, cost0, cost1, ...``: the log10 probability of every word in a table ``word, kind, c`` by each kind's trie."""
     costs = [f"cost{i}" for i in range(kinds)]
-    doubles = ", ".join(f"{c} double" for c in costs)
     coded = byte_costs(counts, kinds)
-    uses = coded.agg(F.coalesce(F.sum("uses"), F.lit(1))).first()[0]
-    is_common = F.col("uses") * common_bytes >= uses  # at most common_bytes of them
+    is_common = _largest(coded, "uses", common_bytes)
     table = coded.filter(is_common).sort("context", "byte").toArrow()
     contexts, node = np.unique(table["context"].to_numpy().view(np.uint64), return_inverse=True)
     common = counts.sparkSession.sparkContext.broadcast((contexts, node * 256 + table["byte"].to_numpy(), _matrix(table, costs)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums for each word, and a row for each of its bytes whose cost isn't at hand."""
+        """The sums for each word, and those of its bytes whose cost isn't at hand."""
         contexts, followers, values = common.value
         for batch in batches:
             if not batch.num_rows:
                 continue
             word, byte, context = _contexts(batch["word"].to_pylist())
             longest, known = context.max(axis=1), np.zeros(len(word), bool)
+            sums = np.zeros((batch.num_rows, kinds))
             if len(contexts):
                 node = np.minimum(np.searchsorted(contexts, longest), len(contexts) - 1)
                 at = np.minimum(np.searchsorted(followers, node * 256 + byte), len(followers) - 1)
                 known = (contexts[node] == longest) & (followers[at] == node * 256 + byte)
-            sums = [np.bincount(word[known], values[at[known], i], batch.num_rows) if known.any() else np.zeros(batch.num_rows) for i in range(kinds)]
-            none = pa.nulls(batch.num_rows, pa.int64()), pa.nulls(batch.num_rows, pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns, *none, *map(pa.array, sums)], names)
-            rare = batch.select(["word_a", "word_b"]).take(pa.array(word[~known]))
-            empty = pa.nulls(len(rare), pa.binary()), pa.nulls(len(rare), pa.int64())
-            own = pa.array(longest[~known].view(np.int64)), pa.array(byte[~known].astype(np.int32))
-            yield pa.RecordBatch.from_arrays([*empty, *rare.columns, *own, *[pa.nulls(len(rare), pa.float64())] * kinds], names)
-
-    names = ["word", "c", "word_a", "word_b", "context", "byte", *costs]
-    words = counts.groupBy("word").agg(F.sum("c").alias("c")).select("word", "c", F.xxhash64("word").alias("word_a"), F.xxhash64("word", F.lit(1)).alias("word_b"))
-    parts = staged(words.mapInArrow(add_up, f"word binary, c long, word_a long, word_b long, context long, byte int, {doubles}"), "word_bytes")
-    rare = parts.filter("context is not null").select("word_a", "word_b", "context", "byte").join(coded.filter(~is_common), ["context", "byte"])
-    rest = rare.groupBy("word_a", "word_b").agg(*(F.sum(c).alias(f"rest_{c}") for c in costs))
-    whole = parts.filter("context is null").drop("context", "byte").join(rest, ["word_a", "word_b"], "left")
-    done = staged(whole.select("word", "c", *((F.col(c) + F.coalesce(f"rest_{c}", F.lit(0.0))).alias(c) for c in costs)), "word_costs")
+                sums = _sums(word[known], values[at[known]], batch.num_rows)
+            rare = _lists(word[~known], batch.num_rows, context=pa.array(longest[~known].view(np.int64)), byte=pa.array(byte[~known].astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, sums.T), rare], ["word", "c", *costs, "rare"])
+
+    words = counts.groupBy("word").agg(F.sum("c").alias("c"))
+    doubles = ", ".join(f"{c} double" for c in costs)
+    parts = staged(words.mapInArrow(add_up, f"word binary, c long, {doubles}, rare array<struct<context: long, byte: int>>"), "word_bytes")
+    rest = parts.filter(F.size("rare") > 0).select("word", "c", *(F.col(c).alias(f"known_{c}") for c in costs), F.inline("rare"))
+    rest = rest.join(coded.filter(~is_common), ["context", "byte"]).groupBy("word")
+    rest = rest.agg(F.max("c").alias("c"), *((F.max(f"known_{c}") + F.sum(c)).alias(c) for c in costs))
+    done = staged(parts.filter(F.size("rare") == 0).drop("rare").union(rest), "word_costs")
     discard(coded, parts)
     return done
 
@@ -298,7 +318,7 @@ def score(
     learn: Column,
     kind: Column | None = None,
     max_kinds: int = 8,
-    common_words: int = 1 << 17,
+    common_words: int = 1 << 18,
 ) -> DataFrame:
     """Score every text by a model that learns from the documents where ``learn`` is true.
 
@@ -335,69 +355,63 @@ def score(
     n, v = sums.n, sums.v
     costs = [f"cost{i}" for i in range(len(sizes))]
     again = [f"again{j}_{i}" for j in range(len(OWN)) for i in range(len(sizes))]
-    is_common = F.col("c") * common_words >= max(n, 1)  # at most common_words of them
+    summed = ["n_known", "base", *costs, *again]
+    is_common = _largest(coded, "c", common_words)
     table = coded.filter(is_common).toArrow()
     places = {w: i for i, w in enumerate(table["word"].to_pylist())}
     values = np.stack([table[c].to_numpy().astype(float) for c in ("c", *costs)], axis=1)
     common = spark.sparkContext.broadcast((places, np.c_[np.log10((values[:, 0] + 1) / (n + v + 1)), values[:, 1:]]))
-    doubles = ", ".join(f"{c} double" for c in costs)
-    schema = f"doc_id long, text_hash long, word binary, times long, rows long, n_tokens long, n_known long, base double, {doubles}, {', '.join(f'{c} double' for c in again)}"
-    names = [f.split()[0] for f in schema.split(", ")]
+    doubles = ", ".join(f"{c} double" for c in summed)
+
+    def gains(log_costs: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """What each word gains by its repeated uses, a column for each of ``again``."""
+        out, often = np.zeros((len(times), len(again))), times > 1
+        out[often] = np.concatenate([repeat_gain(own + log_costs[often], times[often, None]) for own in np.log10(OWN)], axis=1)
+        return out
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums for each text, and a row for each of its rare words."""
+        """The sums for each text, and its rare words."""
         places, values = common.value
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
+            found = [Counter(tokens(text.as_py())) for text in batch["text"]]
+            of = np.repeat(np.arange(len(found)), [len(words) for words in found])
+            times = np.fromiter(chain.from_iterable(words.values() for words in found), np.int64, len(of))
+            at = np.fromiter(map(places.get, chain.from_iterable(found), repeat(-1)), np.int64, len(of))
+            met, rare = at >= 0, at < 0
+            own, k = values[at[met]], times[met]
+            sums = _sums(of[met], np.c_[k, own * k[:, None], gains(own[:, 1:], k)], len(found))
+            n_tokens = np.bincount(of, times, len(found))
+            sums[:, -len(again) :] -= np.repeat([repeat_gain(own, n_tokens) for own in np.log10(OWN)], len(costs), axis=0).T
+            words = pa.array(compress(chain.from_iterable(found), rare.tolist()), pa.binary())
+            columns = [pa.array(n_tokens.astype(np.int64)), *map(pa.array, sums.T), _lists(of[rare], len(found), word=words, times=pa.array(times[rare]))]
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns("text").columns, *columns], ["row", "doc_id", "text_hash", "n_tokens", *summed, "rare"])
+
+    def add_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums over the rare words of each text, which come together; a text may go on in the next batch."""
         for batch in batches:
-            of, rare, times, met = [], [], [], []
-            for i, text in enumerate(batch["text"]):
-                found = Counter(tokens(text.as_py()))
-                there = [(places[w], k) for w, k in found.items() if w in places]
-                at, k = np.array(there, np.int64).reshape(-1, 2).T
-                often, all_words = k > 1, found.total()
-                gains = [repeat_gain(own + values[at[often], 1:], k[often, None]).sum(axis=0) - repeat_gain(own, all_words) for own in np.log10(OWN)]
-                met.append((all_words, int(k.sum()), *(k @ values[at]), *np.concatenate(gains)))
-                new = [w for w in found if w not in places]
-                of += [i] * len(new)
-                rare += new
-                times += [found[w] for w in new]
-            if not met:
-                continue
-            n_all, n_met, *sums = zip(*met)
-            both = batch.select(["doc_id", "text_hash"])
-            for rows, own in (
-                (both, [pa.nulls(len(met), pa.binary()), [0] * len(met), [1] * len(met), n_all, n_met, *sums]),
-                (both.take(pa.array(of, pa.int64())), [pa.array(rare, pa.binary()), times, *[[0] * len(of)] * 3, *[[0.0] * len(of)] * len(sums)]),
-            ):
-                yield pa.RecordBatch.from_arrays([*rows.columns, *(c if isinstance(c, pa.Array) else pa.array(c, pa.int64() if j < 5 else pa.float64()) for j, c in enumerate(own))], names)
-
-    parts = staged(named.select("doc_id", "text_hash", "text").mapInArrow(add_up, schema), "text_words")
-    rare = parts.filter("word is not null").select("doc_id", "text_hash", "word", "times").join(coded.filter(~is_common), "word")
-    none = F.lit(0).cast("long")
-    met = rare.select(
-        "doc_id",
-        "text_hash",
-        none.alias("rows"),
-        none.alias("n_tokens"),
-        F.when(F.col("c") > 0, F.col("times")).otherwise(0).alias("n_known"),
-        (F.col("times") * F.log10((F.col("c") + 1) / F.lit(float(n + v + 1)))).alias("base"),
-        *((F.col("times") * F.col(c)).alias(c) for c in costs),
-        *(
-            F.when(F.col("times") > 1, repeat_gain(F.col(c) + float(np.log10(own)), F.col("times"), F.ln)).otherwise(0.0).alias(a)
-            for (own, c), a in zip(product(OWN, costs), again)
-        ),
-    )
-    sums = parts.filter("word is null").select(*met.columns).union(met).groupBy("doc_id", "text_hash").agg(*(F.sum(c).alias(c) for c in met.columns[2:]))
-    learned = [F.col(c) / F.col("rows") + float(np.log10(size / sum(sizes) / (1 + len(OWN)))) for c, size in zip(costs, sizes)]
-    each = [*learned, *(c + F.col(a) / F.col("rows") for c, a in zip(learned * len(OWN), again))]
+            row, of = np.unique(batch["row"].to_numpy(), return_inverse=True)
+            k, c = batch["times"].to_numpy(), batch["c"].to_numpy()
+            own = _matrix(batch, costs)
+            sums = _sums(of, np.c_[k * (c > 0), k * np.log10((c + 1) / (n + v + 1)), own * k[:, None], gains(own, k)], len(row))
+            yield pa.RecordBatch.from_arrays([pa.array(row), *map(pa.array, sums.T)], ["row", *summed])
+
+    rows = named.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_hash", "text")
+    schema = f"row long, doc_id long, text_hash long, n_tokens long, {doubles}, rare array<struct<word: binary, times: long>>"
+    parts = staged(rows.mapInArrow(add_up, schema), "text_words")
+    rare = parts.select("row", F.inline("rare")).join(coded.filter(~is_common), "word").select("row", "times", "c", *costs)
+    met = rare.repartition("row").sortWithinPartitions("row").mapInArrow(add_rare, f"row long, {doubles}")
+    once = ["doc_id", "text_hash", "n_tokens"]
+    sums = parts.drop("rare").unionByName(met, allowMissingColumns=True).groupBy("row").agg(*(F.max(c).alias(c) for c in once), *(F.sum(c).alias(c) for c in summed))
+    learned = [F.col(c) + float(np.log10(size / sum(sizes) / (1 + len(OWN)))) for c, size in zip(costs, sizes)]
+    each = [*learned, *(c + F.col(a) for c, a in zip(learned * len(OWN), again))]
     best = F.array_max(F.array(*each))
-    each_row = sums.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
-    return each_row.select(
+    return sums.select(
         "doc_id",
         "text_hash",
-        (F.col("n_tokens") / F.col("rows")).cast("long").alias("n_tokens"),
-        (F.col("n_known") / F.col("rows")).cast("long").alias("n_known"),
+        "n_tokens",
+        F.col("n_known").cast("long").alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") / F.col("rows")).alias("base_score"),
+        F.col("base").alias("base_score"),
         (best + F.log10(sum(F.pow(F.lit(10.0), e - best) for e in each))).alias("score"),
     )
 

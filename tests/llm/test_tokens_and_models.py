@@ -234,6 +234,23 @@ def test_word_costs_match_plain_prediction(spark, common_bytes):
         assert [r[f"cost{i}"] for r in found] == pytest.approx([math.log10(slow.probability(bytes(r.word))) for r in found])
 
 
+def test_rare_words_stay_in_the_row_of_their_text(spark, monkeypatch):
+    """Texts of words made up for the test, each word used once."""
+    kept, staged = {}, language_score.staged
+    monkeypatch.setattr(language_score, "staged", lambda df, name: kept.setdefault(name, staged(df, name)))
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(100)), True) for i in range(20)]
+    scores = language_score.score(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn"), common_words=50)
+    assert {(r.n_tokens, r.n_known) for r in scores.collect()} == {(101, 101)}
+    assert kept["text_words"].count() == len(rows)
+
+
+def test_largest_values_fill_the_room_there_is(spark):
+    table = spark.range(5000).select((F.col("id") * F.col("id")).alias("c"))
+    least = table.filter(language_score._largest(table, "c", 1000)).agg(F.count("*"), F.min("c")).first()
+    assert 800 < least[0] <= 1000 and least[1] == (5000 - least[0]) ** 2
+    assert table.filter(language_score._largest(table, "c", 0)).count() == 0
+
+
 def test_repeated_words_gain_what_the_sum_says():
     for expected, times in ((1e-7, 3), (0.4, 1), (55.0, 4000)):
         want = sum(math.log10(1 + j / expected) for j in range(1, times))
