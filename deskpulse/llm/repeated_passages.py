@@ -412,18 +412,19 @@ def drop_repeats(docs: DataFrame, length: int = 400, words: int = 51) -> DataFra
 def repeated_passages(spark: SparkSession, folder: str, length: int = 400) -> DataFrame:
     """How much of each document repeats, the rest, and a digest of the rest.
 
-    In ``kept_text``, characters of which only a part repeats show as U+FFFD.
+    In ``kept_text``, characters of which only a part repeats show as U+FFFD;
+    ``text``, which can replace the document's own, has them whole.
     """
 
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string, text string")
     def digest(texts: pd.Series, copies: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
         for text, n, own in zip(texts, copies.fillna(0), spans):
             data = (text or "").encode()
             gone = merged(own, n, len(data), length)
-            rest = without(data, gone)
-            out.append((len(data), sum(b - a for a, b in gone), len(gone), hashlib.sha256(rest).hexdigest(), rest.decode(errors="replace")))
-        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+            rest, whole = without(data, gone), without(data, whole_characters(data, gone))
+            out.append((len(data), sum(b - a for a, b in gone), len(gone), hashlib.sha256(rest).hexdigest(), rest.decode(errors="replace"), whole.decode()))
+        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text", "text"])
 
     rows = _with_spans(T.read_documents(spark, folder).select("doc_id", "text"), length)
     return rows.select("row.doc_id", digest("row.text", "copies", "spans").alias("d")).select("doc_id", "d.*")

@@ -72,7 +72,17 @@ def test_failing_host_takes_its_other_documents_along(spark):
 def test_repeats_match_plain_version(spark, folder):
     found = repeated_passages.repeated_passages(spark, folder)
     assert found.filter("n_removed = 0 and n_bytes != octet_length(kept_text)").count() == 0
-    assert rows(found.drop("kept_text")) == Counter(plain.repeats(documents(folder)))
+    assert found.filter("instr(kept_text, '\ufffd') = 0 and text != kept_text").count() == 0
+    assert rows(found.drop("kept_text", "text")) == Counter(plain.repeats(documents(folder)))
+
+
+def test_text_left_has_whole_characters(spark, tmp_path):
+    """Texts made up for the test: two end in the same 400 bytes, of which the first is half a character."""
+    shared = "".join(f"{i:03}" for i in range(133))
+    texts = [f"one é{shared}", f"two ©{shared}", "three"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"file://{tmp_path}/documents.parquet")
+    found = repeated_passages.repeated_passages(spark, f"file://{tmp_path}").orderBy("doc_id").collect()
+    assert [(r.n_removed, r.kept_text, r.text) for r in found] == [(400, "one \ufffd", "one é"), (400, "two \ufffd", "two ©"), (0, "three", "three")]
 
 
 @pytest.mark.parametrize("group_rows", [3, 8192])
