@@ -53,7 +53,12 @@ def _sums(data: np.ndarray) -> np.ndarray:
     if len(_UP) < len(data) + 1:
         n = max(len(data) + 1, CHUNK + 4096)
         _UP, _DOWN = _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
-    return np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _UP[: len(data)])]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    values = data.astype(np.uint64)
+    values += np.uint64(1)
+    values *= _UP[: len(data)]
+    np.cumsum(values, out=sums[1:])
+    return sums
 
 
 def _mixed(sums: np.ndarray) -> np.ndarray:
@@ -70,8 +75,9 @@ def _piece_hashes(data: np.ndarray) -> np.ndarray:
 
 def word_places(data: np.ndarray) -> np.ndarray:
     """Start and end of every word."""
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
-    return np.flatnonzero(np.diff(np.r_[True, blank, True])).reshape(-1, 2)
+    blank = np.ones(len(data) + 2, bool)
+    blank[1:-1] = (data == 32) | ((data >= 9) & (data <= 13))
+    return np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2)
 
 
 def word_codes(data: np.ndarray) -> np.ndarray:
@@ -107,12 +113,15 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         hashes = _piece_hashes(data[at : at + CHUNK + length - 1])
         least = _windowed(np.minimum, hashes, width, 2**64 - 1)
         # smallest of some window: equal to the largest minimum of the windows it lies in
-        padded = np.r_[np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)]
+        padded = np.zeros(len(least) + 2 * (width - 1), np.uint64)
+        padded[width - 1 : width - 1 + len(least)] = least
         chosen = np.flatnonzero(_windowed(np.maximum, padded, width, 0) == hashes)
         places.append(chosen + at)
         keys.append(hashes[chosen])
     if not places:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    if len(places) == 1:
+        return places[0], keys[0]
     place, first = np.unique(np.concatenate(places), return_index=True)
     return place, np.concatenate(keys)[first]
 
@@ -155,6 +164,14 @@ def _common(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> n
     return np.minimum(first, np.minimum(n_a, n_b))
 
 
+def _most(common: np.ndarray) -> np.ndarray:
+    """For each place in a row, the larger of what it shares with the one before and the one after."""
+    most = np.zeros(len(common) + 1, np.int64)
+    most[:-1] = common
+    np.maximum(most[1:], common, out=most[1:])
+    return most
+
+
 def intervals(common: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """The tree of intervals over sorted suffixes: shared bytes, first and last place.
 
@@ -178,20 +195,27 @@ def shared_reach(right: np.ndarray, n_right: np.ndarray, left: np.ndarray, n_lef
     0 where a place has no repeat.
     """
     reach = np.zeros((len(right), 2), np.int64)
-    by_left = np.lexsort(np.c_[n_left, left[:, ::-1]].T) if len(right) > 2 else np.arange(len(right))
+    # the lengths come last: of equal bytes, shorter texts go first
+    by_left = np.argsort(np.c_[left, n_left.astype(">u4").view(np.uint8).reshape(-1, 4)].view(f"S{left.shape[1] + 4}").ravel())
     rank = np.argsort(by_left)
+    a, b = by_left[:-1], by_left[1:]
+    both = _common(left[a], left[b], n_left[a], n_left[b])
+    # no interval gives a place more than this; once it has that, wider intervals can't change it
+    bound = _most(both)[rank]
+    unsettled = bound + _most(common) >= length
     for shared, first, last in intervals(common):
-        if shared + left.shape[1] < length:
+        if shared + left.shape[1] < length or not unsettled[first : last + 1].any():
             continue
-        members = np.arange(first, last + 1)
-        members = members[np.argsort(rank[members])]
-        a, b = members[:-1], members[1:]
-        both = _common(left[a], left[b], n_left[a], n_left[b])
-        # neighbours share the most; where that differs, the repeat can't grow to the left
-        most = np.maximum(np.r_[both, 0], np.r_[0, both])
+        ranks = np.sort(rank[first : last + 1])
+        members = by_left[ranks]
+        # to the left, neighbours in that order share the most; two places share the least of what lies between them
+        most = _most(np.minimum.reduceat(both[: ranks[-1]], ranks[:-1]))
+        # where that is too little, the repeat can't grow to the left
         enough = most + shared >= length
-        reach[members[enough], 0] = np.maximum(reach[members[enough], 0], most[enough])
-        reach[members[enough], 1] = np.maximum(reach[members[enough], 1], shared)
+        found, most = members[enough], most[enough]
+        reach[found, 0] = np.maximum(reach[found, 0], most)
+        reach[found, 1] = np.maximum(reach[found, 1], shared)
+        unsettled[found] = reach[found, 0] < bound[found]
     return reach
 
 
@@ -299,11 +323,10 @@ def repeated_spans(docs: DataFrame, length: int = 400, group_rows: int = 8192, w
     marks = found.filter("end = 0").select("text_a", "text_b", F.struct("measure", "key", "place", parts).alias("mark"))
     wanted = marks.groupBy("text_a", "text_b").agg(F.collect_list("mark").alias("marks"))
     copies = texts.groupBy("text_a", "text_b").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
-    chosen = wanted.join(copies, ["text_a", "text_b"]).alias("w")
-    one = texts.alias("t").join(
-        chosen,
-        (F.col("t.text_a") == F.col("w.text_a")) & (F.col("t.text_b") == F.col("w.text_b")) & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")),
-    ).select("t.text_a", "t.text_b", "t.text", "w.marks")
+    chosen = wanted.join(copies.withColumnRenamed("doc_id", "first_id"), ["text_a", "text_b"])
+    # compared after the join and not in its key: so the texts move as they do for other joins by their hashes, and Spark can move them once for all
+    is_first = F.coalesce(F.col("doc_id") <= F.col("first_id"), F.col("first_id").isNull())
+    one = texts.join(chosen, ["text_a", "text_b"]).filter(is_first).select("text_a", "text_b", "text", "marks")
     context = "text_a long, text_b long, measure int, key long, place long, parts int, right binary, left binary"
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -381,7 +404,13 @@ def word_spans(data: bytes, spans: list[dict] | None, copies: int | None, words:
     return [{"start": int(places[a, 0]), "end": int(places[b - 1, 1])} for a, b in found]
 
 
-def _with_spans(docs: DataFrame, length: int, words: int | None = None) -> DataFrame:
+def text_left(data: bytes, gone: list[tuple[int, int]], coded: list[dict] | None, copies: int | None, words: int) -> str:
+    """A text without the spans ``gone``, except characters that they cut, and without repeated passages of ``words`` words."""
+    both = [{"start": a, "end": b} for a, b in whole_characters(data, gone)] + word_spans(data, coded, copies, words)
+    return without(data, merged(both, 0, len(data), 0)).decode()
+
+
+def _with_spans(docs: DataFrame, length: int, words: int) -> DataFrame:
     """``row`` of every document beside what :func:`repeated_spans` finds for its text."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_a"), F.xxhash64(text, F.lit(1)).alias("text_b"))
@@ -400,31 +429,32 @@ def drop_repeats(docs: DataFrame, length: int = 400, words: int = 51) -> DataFra
         out = []
         for text, n, own, of_words in zip(texts, copies.fillna(0), spans, coded):
             data = (text or "").encode()
-            gone = [{"start": a, "end": b} for a, b in whole_characters(data, merged(own, n, len(data), length))]
-            gone += word_spans(data, of_words, n, words)
-            out.append(without(data, merged(gone, 0, len(data), length)).decode())
+            out.append(text_left(data, merged(own, n, len(data), length), of_words, n, words))
         return pd.Series(out, dtype=object)
 
     rows = _with_spans(docs, length, words).select("row", kept("row.text", "copies", "spans", "word_spans").alias("kept"))
     return T.replace_text(rows, docs.columns, F.col("kept"))
 
 
-def repeated_passages(spark: SparkSession, folder: str, length: int = 400) -> DataFrame:
+def repeated_passages(spark: SparkSession, folder: str, length: int = 400, words: int = 51) -> DataFrame:
     """How much of each document repeats, the rest, and a digest of the rest.
 
-    In ``kept_text``, characters of which only a part repeats show as U+FFFD;
-    ``text``, which can replace the document's own, has them whole.
+    The counts, the digest and ``kept_text`` are about repeats of ``length``
+    bytes; characters of which only a part repeats show as U+FFFD. ``text``,
+    which can replace the document's own, has such characters whole and also
+    lacks repeated passages of ``words`` words, as in :func:`drop_repeats`.
     """
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string, text string")
-    def digest(texts: pd.Series, copies: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def digest(texts: pd.Series, copies: pd.Series, spans: pd.Series, coded: pd.Series) -> pd.DataFrame:
         out = []
-        for text, n, own in zip(texts, copies.fillna(0), spans):
-            data = (text or "").encode()
+        for text, n, own, of_words in zip(texts, copies.fillna(0), spans, coded):
+            data = text.encode()
             gone = merged(own, n, len(data), length)
-            rest, whole = without(data, gone), without(data, whole_characters(data, gone))
-            out.append((len(data), sum(b - a for a, b in gone), len(gone), hashlib.sha256(rest).hexdigest(), rest.decode(errors="replace"), whole.decode()))
+            rest = without(data, gone)
+            out.append((len(data), sum(b - a for a, b in gone), len(gone), hashlib.sha256(rest).hexdigest(), rest.decode(errors="replace"), text_left(data, gone, of_words, n, words)))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text", "text"])
 
-    rows = _with_spans(T.read_documents(spark, folder).select("doc_id", "text"), length)
-    return rows.select("row.doc_id", digest("row.text", "copies", "spans").alias("d")).select("doc_id", "d.*")
+    docs = T.read_documents(spark, folder).select("doc_id", "text")
+    rows = _named(docs).join(repeated_spans(docs, length, words=words), ["text_a", "text_b"], "left")
+    return rows.select("doc_id", digest("text", "copies", "spans", "word_spans").alias("d")).select("doc_id", "d.*")

@@ -93,6 +93,33 @@ def repeats(docs: list[tuple], length: int = 400) -> list[tuple]:
     return out
 
 
+def texts_left(docs: list[tuple], length: int = 400, size: int = 51) -> list[tuple]:
+    """``doc_id, text`` without repeats of ``length`` bytes or ``size`` words; characters stay whole."""
+    texts = [text or "" for _, text in docs]
+    coded = [t.encode() for t in texts]
+    words = [[(m[0], *m.span()) for m in WORDS.finditer(t)] for t in texts]
+    runs = [[hash(tuple(w for w, _, _ in own[i : i + size])) for i in range(len(own) - size + 1)] for own in words]
+    starts = Counter(hash(t[i : i + length]) for t in coded for i in range(len(t) - length + 1))
+    again = Counter(run for own in runs for run in own)
+    out = []
+    for (name, _), text, t, own, found in zip(docs, texts, coded, words, runs):
+        gone, end = bytearray(len(t)), 0
+        for i in range(len(t) - length + 1):
+            if starts[hash(t[i : i + length])] > 1:
+                gone[max(i, end) : i + length] = b"\1" * (i + length - max(i, end))
+                end = i + length
+        dropped, at = bytearray(len(text)), 0
+        for i, char in enumerate(text):
+            n = len(char.encode())
+            dropped[i], at = all(gone[at : at + n]), at + n
+        covered = {i + j for i, run in enumerate(found) if again[run] > 1 for j in range(size)}
+        for i in covered:  # with the blanks before the next word, if that goes as well
+            a, b = own[i][1], own[i + 1][1] if i + 1 in covered else own[i][2]
+            dropped[a:b] = b"\1" * (b - a)
+        out.append((name, "".join(c for c, d in zip(text, dropped) if not d)))
+    return out
+
+
 class Ppm:
     """Prediction by partial matching: escapes to shorter contexts, without the bytes that longer ones knew."""
 

@@ -72,10 +72,20 @@ def test_failing_host_takes_its_other_documents_along(spark):
 def test_repeats_match_plain_version(spark, folder):
     found = repeated_passages.repeated_passages(spark, folder)
     assert found.filter("n_removed = 0 and n_bytes != octet_length(kept_text)").count() == 0
-    assert found.filter("instr(kept_text, '\ufffd') = 0 and text != kept_text").count() == 0
+    assert rows(found.select("doc_id", "text")) == Counter(plain.texts_left(documents(folder)))
     assert rows(found.drop("kept_text", "text")) == Counter(plain.repeats(documents(folder)))
 
 
+def test_text_left_lacks_repeated_passages_of_short_words(spark, tmp_path):
+    """Texts made up for the test: three share 51 words in under 400 bytes, two of them also 50 others."""
+    long, short = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 51), ("b", 50)))
+    texts = [f"one {long} two", f"three {short} {long}", f"{long} four {short}", "five"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"file://{tmp_path}/documents.parquet")
+    found = repeated_passages.repeated_passages(spark, f"file://{tmp_path}").orderBy("doc_id").collect()
+    assert [r.text for r in found] == ["one  two", f"three {short} ", f" four {short}", "five"]
+    assert [(r.n_removed, r.kept_text) for r in found] == [(0, t) for t in texts]
+
+
 def test_text_left_has_whole_characters(spark, tmp_path):
     """Texts made up for the test: two end in the same 400 bytes, of which the first is half a character."""
     shared = "".join(f"{i:03}" for i in range(133))
