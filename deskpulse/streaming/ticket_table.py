@@ -26,9 +26,13 @@ MOST_FOLDERS = 16
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per ticket: its latest version. Any ``modified_at`` beats none; equal ones are told apart by the other columns."""
+    """One row per ticket: its latest version. Any ``modified_at`` beats none; equal ones are told apart by the other columns.
+
+    A ticket's versions lie in different files, so they are moved together before
+    they are compared: sorting each file's rows first would remove hardly any.
+    """
     rank = F.struct("modified_at", *(c for c in versions.columns if c not in ("ticket_id", "modified_at")))
-    return versions.groupBy("ticket_id").agg(F.max(rank).alias("v")).select("ticket_id", "v.*").select(*versions.columns)
+    return versions.repartition("ticket_id").groupBy("ticket_id").agg(F.max(rank).alias("v")).select("ticket_id", "v.*").select(*versions.columns)
 
 
 class TicketTable:

@@ -75,3 +75,12 @@ def test_batches_write_their_own_versions_and_full_buckets_anew(spark, tmp_path,
         table.upsert(spark.createDataFrame([version(batch, LATER, 5)], schemas.TICKETS), batch)
     assert [rows(batch) for batch in range(4)] == [50, 1, 50, 1]
     assert table.current().count() == 50 and {r.ticket_id for r in table.current().where("status = 5").collect()} == {1, 2, 3}
+
+
+def test_versions_are_sorted_once_after_they_meet(spark):
+    rows = [version(1, FIRST, 4), version(1, LATER, 6), version(1, LATER, 6), version(2, None, 1), version(2, FIRST, 5), version(3, None, 1), version(None, FIRST, 4), version(None, LATER, 6)]
+    latest = ticket_table.latest_versions(spark.createDataFrame(rows, schemas.TICKETS).repartition(3))
+    assert {r.ticket_id: (r.modified_at, r.status) for r in latest.collect()} == {1: (LATER, 6), 2: (FIRST, 5), 3: (None, 1), None: (LATER, 6)} and latest.count() == 4
+    assert ticket_table.latest_versions(spark.createDataFrame([], schemas.TICKETS)).count() == 0
+    plan = ticket_table.latest_versions(spark.createDataFrame(rows, schemas.TICKETS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange hashpartitioning(ticket_id")
