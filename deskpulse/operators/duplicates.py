duplicate_tickets: move each ticket once instead of four times

Symptom: The search for tickets filed twice shuffled several times what it read.
Evidence: Over 0.09 GB (2.6 million tickets) it wrote and read 410 MB of shuffle. One side of its self-join held every ticket once, the other three times, for its own hour and the two around it; the subjects were also normalised twice.
Fix: Tickets go to buckets of 24 allowed gaps, and to the next bucket only if they were opened within the gap before it. A window over creator, subject and bucket then gives each ticket those opened shortly before it.
Effect: at 1 GB of input CPU 1546 -> 815 s, shuffle 4.29 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.52 GB, longest task 59 -> 57 s, peak JVM execution memory of a task 176 -> 302 MB; at 6 GB of input CPU 7691 -> 3495 s, shuffle 25.74 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 3.09 GB, longest task 75 -> 59 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 1539 -> 724 s, shuffle 4.27 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.51 GB, longest task 63 -> 51 s, peak JVM execution memory of a task 176 -> 302 MB.

@@ -1,9 +1,9 @@
 """Repeated and near-duplicate tickets, and the words of ticket subjects.
 
-Pairs are found with equi-joins on bucketed keys, never by pairing every
+Pairs are found within groups of equal keys, never by pairing every
 ticket of a creator with every other: a creator's tickets are cut into
-time buckets as wide as the allowed gap, and each ticket meets only the
-tickets of its own and the neighbouring buckets.
+time buckets, and each ticket meets only tickets of its own bucket and
+those next to it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from deskpulse.functions.text import title_normal_form, title_terms
 from deskpulse.operators.ordering import top_k_per_group
 from deskpulse.plans.storage import staged
 
+#: How many allowed gaps a bucket of ``duplicate_tickets`` spans: the wider, the fewer tickets go to two buckets.
+GAPS_PER_BUCKET = 24
+
 
 def _bucket(ts: str, width_seconds: int):
     """Bucket number of a wall-clock time, free of any time zone."""
@@ -32,29 +35,35 @@ def _neighbours(df: DataFrame, bucket: str) -> DataFrame:
 
 def duplicate_tickets(tickets: DataFrame, max_gap_seconds: int = 3600) -> DataFrame:
     """Pairs of tickets with the same creator and subject (normal form),
-    opened at most ``max_gap_seconds`` apart."""
+    opened at most ``max_gap_seconds`` apart.
+
+    Each ticket moves to its time bucket and, if opened within the gap before
+    the bucket's end, to the next one too. In its own bucket it then meets the
+    tickets opened within the gap before it. What the window needs besides is
+    worked out after the move, so that it doesn't travel.
+    """
+    width, at = GAPS_PER_BUCKET * max_gap_seconds, wall_seconds(F.col("created_at"))
     base = (
         tickets.where(F.col("creator_id").isNotNull() & F.col("created_at").isNotNull())
         .select("ticket_id", "creator_id", "created_at", title_normal_form(F.col("title")).alias("norm"))
         .where(F.col("norm").isNotNull() & (F.col("norm") != ""))
-        .withColumn("bucket", _bucket("created_at", max_gap_seconds))
+        .withColumn("bucket", _bucket("created_at", width))
     )
-    left = base.alias("a")
-    right = _neighbours(base, "bucket").alias("b")
-    pairs = left.join(
-        right,
-        (F.col("a.creator_id") == F.col("b.creator_id"))
-        & (F.col("a.norm") == F.col("b.norm"))
-        & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.ticket_id") < F.col("b.ticket_id")),
+    start = F.col("bucket") * width
+    placed = _neighbours(base, "bucket").where((at >= start - max_gap_seconds) & (at < start + width))
+    keys = ["creator_id", "norm", "bucket"]
+    within_gap = Window.partitionBy(*keys).orderBy(at).rangeBetween(-max_gap_seconds, 0)
+    a, b = F.col("ticket_id"), F.col("earlier.ticket_id")
+    gap = seconds_between(F.col("earlier.created_at"), F.col("created_at"))
+    return (
+        placed.repartition(*keys)
+        .withColumn("near", F.collect_list(F.struct("ticket_id", "created_at")).over(within_gap))
+        .where(at >= start)
+        .select("ticket_id", "creator_id", "created_at", F.explode("near").alias("earlier"))
+        .select(F.least(a, b).alias("first_id"), F.greatest(a, b).alias("second_id"), "creator_id", gap.alias("gap_seconds"), (b < a).alias("once"))
+        .where((F.col("first_id") < F.col("second_id")) & ((F.col("gap_seconds") > 0) | F.col("once")))
+        .drop("once")
     )
-    gap = F.abs(seconds_between(F.col("a.created_at"), F.col("b.created_at")))
-    return pairs.select(
-        F.col("a.ticket_id").alias("first_id"),
-        F.col("b.ticket_id").alias("second_id"),
-        F.col("a.creator_id").alias("creator_id"),
-        gap.alias("gap_seconds"),
-    ).where(F.col("gap_seconds") <= max_gap_seconds)
 
 
 def ticket_terms(tickets: DataFrame) -> DataFrame:
