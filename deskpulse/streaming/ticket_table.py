@@ -65,37 +65,47 @@ class TicketTable:
     def _read(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
-    def _touched(self, versions: DataFrame) -> list[int]:
-        return [r[0] for r in versions.select(self._bucket()).distinct().collect()]
+    def places(self, versions: DataFrame) -> dict[int, list[str]]:
+        """The buckets of the tickets in ``versions``, each with the folders that hold it now.
+
+        A batch that is looked up and then merged can give this to both
+        ``before`` and ``upsert``, so that it is worked out once.
+        """
+        folders = self._folders()
+        return {r[0]: folders.get(r[0], []) for r in versions.select(self._bucket()).distinct().collect()}
 
     def current(self) -> DataFrame:
         """The latest version of every ticket."""
         return latest_versions(self._read([f for folders in self._folders().values() for f in folders]))
 
-    def before(self, versions: DataFrame) -> DataFrame:
+    def before(self, versions: DataFrame, places: dict[int, list[str]] | None = None) -> DataFrame:
         """What the table holds of the tickets in ``versions``; reads their buckets only."""
-        folders = self._folders()
-        tickets = self._read([f for b in self._touched(versions) for f in folders.get(b, [])])
+        places = self.places(versions) if places is None else places
+        tickets = self._read([f for folders in places.values() for f in folders])
         return latest_versions(tickets.join(versions.select("ticket_id"), "ticket_id", "left_semi"))
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("ticket_id"), F.lit(self.buckets)).cast("int").alias("bucket")
 
-    def upsert(self, versions: DataFrame, batch: int) -> None:
-        """Merge ``versions`` into the table as batch number ``batch``; batches count upwards."""
-        if self.has(batch):
-            return
-        folders, touched = self._folders(), self._touched(versions)
-        if not touched:
+    def upsert(self, versions: DataFrame, batch: int, places: dict[int, list[str]] | None = None) -> None:
+        """Merge ``versions`` into the table as batch number ``batch``; batches count upwards.
+
+        ``places`` is only for a batch that the caller found not committed.
+        """
+        if places is None:
+            if self.has(batch):
+                return
+            places = self.places(versions)
+        if not places:
             return
-        full = [b for b in touched if len(folders.get(b, [])) >= MOST_FOLDERS]
+        full = [b for b in places if len(places[b]) >= MOST_FOLDERS]
         placed, rows = versions.select(*self.schema.names, self._bucket()), []
-        for buckets, whole in (([b for b in touched if b not in full], False), (full, True)):
+        for buckets, whole in (([b for b in places if b not in full], False), (full, True)):
             if not buckets:
                 continue
             written = placed.where(F.col("bucket").isin(buckets))
             if whole:
-                merged = written.select(*self.schema.names).unionByName(self._read([f for b in buckets for f in folders[b]]))
+                merged = written.select(*self.schema.names).unionByName(self._read([f for b in buckets for f in places[b]]))
                 written = latest_versions(merged).select("*", self._bucket()).hint("rebalance", "bucket")
             folder = f"{batch}-{uuid.uuid4().hex}"
             written.write.option("compression", "zstd").partitionBy("bucket").parquet(os.path.join(self.path, "data", folder))

@@ -80,15 +80,16 @@ def start_week_counters(
         if known.has(batch_id):
             return
         batch = batch.select(*COUNTED.names).persist()
+        places = known.places(batch)
         (
-            counter_differences(known.before(batch), batch, users)
+            counter_differences(known.before(batch, places), batch, users)
             .withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
             .parquet(os.path.join(table, "differences"))
         )
-        known.upsert(batch, batch_id)
+        known.upsert(batch, batch_id, places)
         batch.unpersist()
 
     writer = tickets.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)

@@ -84,3 +84,14 @@ def test_versions_are_sorted_once_after_they_meet(spark):
     assert ticket_table.latest_versions(spark.createDataFrame([], schemas.TICKETS)).count() == 0
     plan = ticket_table.latest_versions(spark.createDataFrame(rows, schemas.TICKETS))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Exchange hashpartitioning(ticket_id")
+
+
+def test_a_batch_of_counters_looks_up_the_table_once(spark, tmp_path, monkeypatch):
+    source, table, checkpoint = (str(tmp_path / name) for name in ("source", "table", "checkpoint"))
+    read, listed = TicketTable._commits, []
+    monkeypatch.setattr(TicketTable, "_commits", lambda self: listed.append(1) or read(self))
+    users = spark.createDataFrame([(7, "A", "a")], schemas.USERS)
+    for wave, tickets in enumerate([WAVES[0], WAVES[1]], 1):
+        spark.createDataFrame(tickets, schemas.TICKETS).coalesce(1).write.mode("append").parquet(source)
+        week_counters.start_week_counters(week_counters.read_ticket_files(spark, source), users, table, checkpoint).awaitTermination()
+        assert len(listed) == 2 * wave  # whether the batch is new, and where its tickets lie
